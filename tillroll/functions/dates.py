@@ -25,14 +25,14 @@ def _col(c: Column | str) -> Column:
 
 def parse_date(col: Column | str, fmt: str = STORE_DATE_FORMAT) -> Column:
     """Text to date with one pattern; NULL where the text does not fit."""
-    return F.try_to_date(_col(col), F.lit(fmt))
+    return F.try_to_date(_col(col), fmt)
 
 
 def parse_date_multi(col: Column | str, formats=PURCHASE_DATE_FORMATS,
                      trim: bool = True) -> Column:
     """Text to date with the first of ``formats`` that fits the whole text."""
     c = F.trim(_col(col)) if trim else _col(col)
-    return F.coalesce(*[F.try_to_date(c, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
 
 
 def parse_timestamp_multi(col: Column | str, formats) -> Column:
