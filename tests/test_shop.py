@@ -1,7 +1,7 @@
 import pytest
 
 from tests.oracle import compare
-from tillroll.plans import shop
+from tillroll.plans import shop, shop_checks, shop_orders
 
 CASES = [
     (shop.delivered_revenue, shop.DELIVERED_REVENUE_SQL),
@@ -28,3 +28,22 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, job, sql):
     ok, msg = compare(job(spark, sf001), sql, sf001)
     assert ok, msg
+
+
+CHANGE_CASES = [
+    (shop_checks.check_unique_email, shop_checks.CHECK_UNIQUE_EMAIL_SQL),
+    (shop_checks.check_not_null, shop_checks.CHECK_NOT_NULL_SQL),
+    (shop_checks.check_negative_price, shop_checks.CHECK_NEGATIVE_PRICE_SQL),
+    (shop_checks.check_foreign_key, shop_checks.CHECK_FOREIGN_KEY_SQL),
+    (shop_checks.check_shop_constraints, shop_checks.CHECK_SHOP_CONSTRAINTS_SQL),
+    (shop_orders.update_stock_by_sales, shop_orders.UPDATE_STOCK_BY_SALES_SQL),
+    (shop_orders.update_where, shop_orders.UPDATE_WHERE_SQL),
+    (shop_orders.insert_validated, shop_orders.INSERT_VALIDATED_SQL),
+    (shop_orders.place_order_requests, shop_orders.PLACE_ORDER_REQUESTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CHANGE_CASES, ids=[c[0].__name__ for c in CHANGE_CASES])
+def test_checks_and_changes_match_reference_sql(spark, sf001, job, sql):
+    ok, msg = compare(job(spark, sf001), sql, sf001)
+    assert ok, msg

@@ -3,7 +3,7 @@
 CSV is written and read with one dialect that survives a round trip exactly:
 quotes are escaped by doubling them, outer spaces are kept, an empty string
 stays an empty string and NULL is written as ``\\N``. (Spark's defaults trim
-spaces and read an empty string back as NULL.)
+spaces, read an empty string back as NULL and keep only milliseconds.)
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 CSV_READ_OPTIONS = {
@@ -40,6 +43,9 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "mode": "FAILFAST",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
