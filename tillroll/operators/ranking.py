@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.workspace import materialize
+
 # Distinct values per bucket aimed at when cutting values into buckets.
 VALUES_PER_BUCKET = 200_000
 # Upper bound on the number of buckets (cut points travel in the plan).
@@ -32,22 +34,31 @@ def rank_desc(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
 
     Equal values share a rank and the next rank skips (SQL ``RANK`` over a
     descending order). Rows with a NULL value rank last, sharing one rank.
+    ``df`` is read twice (for the value counts and for the final join), so
+    it is written once to the shared work folder first.
     """
+    df = materialize(df, "rank_input")
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
     present = counts.filter(F.col(value).isNotNull())
     sizes = present.agg(F.count(F.lit(1)).alias("values"),
                         F.coalesce(F.sum("_cnt"), F.lit(0)).alias("rows")).first()
     buckets = _bucket_count(int(sizes["values"]))
-    valued = _quantile_buckets(present, value, buckets)
-    per_bucket = valued.groupBy("_b").agg(F.sum("_cnt").alias("_bcnt"))
-    # Rows in buckets of larger values: a running sum over at most MAX_BUCKETS rows.
-    above = per_bucket.withColumn(
-        "_above", F.coalesce(F.sum("_bcnt").over(Window.orderBy(F.col("_b").desc())
-                                                  .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    w = Window.partitionBy("_b").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (valued.withColumn("_within", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-              .join(F.broadcast(above.select("_b", "_above")), "_b")
-              .select(value, (F.col("_above") + F.col("_within") + 1).cast("long").alias(out)))
+    larger = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    if buckets == 1:
+        # At most VALUES_PER_BUCKET distinct values: one small window.
+        ranked = present.select(value, (F.coalesce(F.sum("_cnt").over(larger), F.lit(0)) + 1)
+                                .cast("long").alias(out))
+    else:
+        valued = _quantile_buckets(present, value, buckets)
+        per_bucket = valued.groupBy("_b").agg(F.sum("_cnt").alias("_bcnt"))
+        # Rows in buckets of larger values: a running sum over at most MAX_BUCKETS rows.
+        above = per_bucket.withColumn(
+            "_above", F.coalesce(F.sum("_bcnt").over(Window.orderBy(F.col("_b").desc())
+                                                      .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        w = Window.partitionBy("_b").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+        ranked = (valued.withColumn("_within", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
+                  .join(F.broadcast(above.select("_b", "_above")), "_b")
+                  .select(value, (F.col("_above") + F.col("_within") + 1).cast("long").alias(out)))
     last = F.lit(int(sizes["rows"]) + 1).cast("long")
     return (df.join(ranked, value, "left")
             .withColumn(out, F.when(F.col(value).isNull(), last).otherwise(F.col(out))))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,3 +29,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unused folder for one run of ``job`` below the shared root."""
     return f"{shared_root(spark)}/tillroll/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared root and read it
+    back. Later steps that read it several times then reuse the written rows
+    instead of recomputing their lineage, and a lost executor costs a
+    re-read, not a recomputation."""
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, job)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
