@@ -136,3 +136,26 @@ def test_rank_property(spark, values):
     df = spark.createDataFrame([(i, None if v is None else float(v)) for i, v in enumerate(values)], "k long, v double")
     got = {r.k: r.rank for r in ranking.rank_desc(df, "v").collect()}
     assert [got[i] for i in range(len(values))] == _rank_brute(values)
+
+
+def test_round_cast_and_parse_helpers(spark):
+    import datetime as dt
+
+    from tillroll.functions import dates, derive
+    from tillroll.operators import filters
+
+    df = spark.createDataFrame([(1.005, "12.5", "2024-03-01 10:00:00"), (-2.675, "x", "bad")],
+                               "a double, t string, ts string")
+    rounded = [r.a for r in money.round_columns(df, ["a"]).collect()]
+    assert rounded == [1.01, -2.68]
+    cast = [r.t for r in derive.cast_columns(df, {"t": "double"}).collect()]
+    assert cast == [12.5, None]
+    parsed = dates.parse_timestamp(df, "ts", "event_time").collect()
+    assert parsed[0].event_time == dt.datetime(2024, 3, 1, 10) and parsed[1].event_time is None
+    stamps = spark.createDataFrame([(dt.datetime(2024, 8, 25, 23, 0),), (dt.datetime(2024, 8, 26, 0, 0),)],
+                                   "at timestamp_ntz")
+    kept = filters.filter_date_between(stamps, "at", dt.date(2024, 8, 10), dt.date(2024, 8, 25)).count()
+    assert kept == 1
+    days = spark.createDataFrame([(dt.date(2023, 12, 31),), (dt.date(2024, 1, 1),), (dt.date(2024, 12, 31),)], "d date")
+    assert filters.filter_year(days, "d", 2024).count() == 2
+    assert filters.filter_year(days, "d", 2024).count() == days.filter(F.year("d") == 2024).count()

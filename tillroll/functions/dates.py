@@ -41,6 +41,14 @@ def parse_timestamp_multi(col: Column | str, formats) -> Column:
     return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in formats])
 
 
+def parse_timestamp(df, col: str, out: str = "event_time", fmt: str | None = None):
+    """Replace text column ``col`` with timestamp ``out``; text that does not
+    parse becomes NULL (count failures with :func:`parse_failed` first)."""
+    c = F.col(col)
+    parsed = F.try_to_timestamp(c, F.lit(fmt)) if fmt else F.try_to_timestamp(c)
+    return df.withColumn(out, parsed).drop(col)
+
+
 def parse_failed(text: Column | str, parsed: Column) -> Column:
     """True where text was present but nothing parsed; NULL input is no failure."""
     return _col(text).isNotNull() & parsed.isNull()

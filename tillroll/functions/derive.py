@@ -65,3 +65,9 @@ def seeded_quantity(df: DataFrame, cols, out: str = "quantity", seed: int = 42,
 def stamp_date(df: DataFrame, out: str, as_of: _dt.date | None = None) -> DataFrame:
     """Stamp rows with the load date, or a fixed ``as_of`` for repeatable runs."""
     return df.withColumn(out, F.lit(as_of) if as_of is not None else F.current_date())
+
+
+def cast_columns(df: DataFrame, types: dict[str, str], safe: bool = True) -> DataFrame:
+    """Cast columns to the given types. With ``safe`` a value that does not
+    convert becomes NULL (``try_cast``) instead of failing the job."""
+    return df.withColumns({c: (F.col(c).try_cast(t) if safe else F.col(c).cast(t)) for c, t in types.items()})

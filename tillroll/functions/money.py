@@ -54,3 +54,19 @@ def mean_half_away(total: Column, count: Column, scale: int = MEASURE_SCALE,
     quotient = F.call_function("div", numerator, denominator)
     signed = F.when(units < 0, -quotient).otherwise(quotient)
     return F.when(count > 0, signed.cast("double") / F.lit(10.0 ** digits))
+
+
+def round_columns(df, cols: list[str], scale: int = 2):
+    """Round each column half away from zero to ``scale`` places.
+
+    Doubles go through a decimal first, so 1.005 becomes 1.01 whatever its
+    binary form; decimals keep their type with the new scale.
+    """
+    types = dict(df.dtypes)
+    out = {}
+    for c in cols:
+        if types[c] in ("double", "float"):
+            out[c] = F.round(F.col(c).cast(f"decimal(38,{max(scale, MEASURE_SCALE)})"), scale).cast("double")
+        else:
+            out[c] = F.round(F.col(c), scale)
+    return df.withColumns(out)

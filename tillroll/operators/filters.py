@@ -80,7 +80,12 @@ def filter_between(df: DataFrame, col: str, lo, hi, where: Column | None = None)
 
 
 def filter_date_between(df: DataFrame, col: str, lo, hi, where: Column | None = None) -> DataFrame:
-    """Inclusive date range; on a date column this is ``between``."""
+    """Inclusive date range. On a date column this is ``between``; on a
+    timestamp column the whole last day is included (``< hi + 1 day``)."""
+    if dict(df.dtypes).get(col, "").startswith("timestamp"):
+        c = _col(col)
+        cond = (c >= F.lit(lo)) & (c < F.date_add(F.lit(hi), 1))
+        return df.filter(cond if where is None else cond & where)
     return filter_between(df, col, lo, hi, where)
 
 
@@ -91,6 +96,14 @@ def filter_date_half_open(df: DataFrame, col: str, lo, hi, where: Column | None
     return df.filter(cond if where is None else cond & where)
 
 
+def filter_year(df: DataFrame, col: str, year: int) -> DataFrame:
+    """Rows whose date falls in ``year``, written as a date range so the
+    Parquet reader can skip row groups by their statistics."""
+    from tillroll.functions.dates import year_range
+
+    return df.filter(year_range(col, year))
+
+
 def filter_in(df: DataFrame, col: str, values) -> DataFrame:
     """Membership in a short literal list. For a computed key set use a semi join."""
     return df.filter(_col(col).isin(list(values)))

@@ -81,8 +81,17 @@ class Cut:
     mode: str
 
 
-def find_cut(keyed: DataFrame, k: int, n: int) -> Cut:
-    """Locate the cut below the ``k`` smallest keys of ``keyed`` (``n`` rows)."""
+def _histogram(region: DataFrame, digit: Column) -> list:
+    """Row counts per value of one 16-bit digit (at most 65,536 rows)."""
+    return region.groupBy(digit.alias("_d")).count().orderBy("_d").collect()
+
+
+def find_cut(keyed: DataFrame, k: int, n: int, first_hist: list | None = None) -> Cut:
+    """Locate the cut below the ``k`` smallest keys of ``keyed`` (``n`` rows).
+
+    ``first_hist`` may pass in the histogram of the top digit when the
+    caller already has it (it also gives ``n``).
+    """
     if k <= 0:
         return Cut(F.lit(False), F.lit(False), 0, 0, "none")
     if k >= n:
@@ -91,9 +100,11 @@ def find_cut(keyed: DataFrame, k: int, n: int) -> Cut:
     before_terms: list[Column] = []
     need = k
     region_rows = n
-    for digit in _digits():
-        region = keyed.filter(_all(fixed)) if fixed else keyed
-        hist = region.groupBy(digit.alias("_d")).count().orderBy("_d").collect()
+    for level, digit in enumerate(_digits()):
+        if level == 0 and first_hist is not None:
+            hist = first_hist
+        else:
+            hist = _histogram(keyed.filter(_all(fixed)) if fixed else keyed, digit)
         below = 0
         boundary, bcount = None, 0
         for row in hist:
@@ -127,9 +138,10 @@ def label_sample(df: DataFrame, frac: float, seed: int, cols: list[str] | None =
     ``round(frac * n)`` rows chosen by smallest sample key. Keeps the key
     columns ``_h1``/``_h2`` for callers that need sample order."""
     keyed = with_sample_keys(df, seed, cols)
-    n = keyed.count()
+    top = _histogram(keyed, _digits()[0])
+    n = sum(row["count"] for row in top)
     k = sample_size(n, frac)
-    cut = find_cut(keyed, k, n)
+    cut = find_cut(keyed, k, n, top)
     rest = keyed.filter(~cut.region).withColumn(flag, cut.before)
     if cut.mode == "none":
         return rest

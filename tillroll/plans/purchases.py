@@ -30,6 +30,17 @@ def count_rows(spark: SparkSession, root: str, category: str = "Electronics") ->
 COUNT_ROWS_SQL = "SELECT count(*)::BIGINT AS row_count FROM purchases WHERE product_category = 'Electronics'"
 
 
+def count_rows_csv(spark: SparkSession, csv_path: str, category: str = "Electronics") -> DataFrame:
+    """The same category count over a CSV export of the transaction log
+    (header, round-trip dialect), read with the declared schema so no
+    inference pass is made. With :func:`count_rows` this compares the cost
+    of the two formats on one query."""
+    from tillroll.sources.files import csv_scan
+
+    df = csv_scan(spark, csv_path, SCHEMAS["purchases"]).select("product_category")
+    return relational.count_rows(df, F.col("product_category") == category)
+
+
 def countries_over_threshold(spark: SparkSession, root: str, bound: int = 100) -> DataFrame:
     """Countries (exact text; NULL, '' and blanks are values) with more than
     ``bound`` purchases."""
