@@ -4,8 +4,8 @@ Rows of one batch may arrive late, out of order and across restarts, and a
 late row can change the verdict on rows that arrived before it (it may
 reveal a conflict, or belong to a later batch). So each micro-batch:
 
-1. lands its rows in ``landed/epoch=<n>`` (overwritten if the epoch is
-   replayed, so a replay never duplicates rows);
+1. lands its rows in ``landed/epoch=<n>/_bucket=<b>`` (overwritten if the
+   epoch is replayed, so a replay never duplicates rows);
 2. takes the row ids it touches and recomputes just those keys from every
    row landed so far, with the same rules as the batch upsert (exact
    resends dropped, conflicting or key-less rows rejected, last accepted
@@ -21,7 +21,7 @@ restart changes nothing. The checkpoint records which files were consumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes
@@ -32,10 +32,21 @@ from tillroll.streaming.sources import read_table_stream
 from tillroll.workspace import new_work_dir
 
 
-def _recorded_epochs(spark: SparkSession, table_root: str) -> set[int]:
-    hist = versions.load_history(spark, table_root).filter(F.col("operation") == "STREAM MERGE")
-    return {int(r["e"]) for r in hist.select(F.get_json_object("parameters", "$.epoch").alias("e")).collect()
-            if r["e"] is not None}
+# Landed rows and the base table are stored in this many row-id buckets, so a
+# micro-batch reads only the buckets of the keys it touches (dynamic
+# partition pruning on the bucket column).
+KEY_BUCKETS = 64
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(KEY_BUCKETS)).cast("int").alias("_bucket")
+
+
+def _already_applied(spark: SparkSession, table_root: str, epoch: int) -> bool:
+    hist = versions.load_history(spark, table_root)
+    done = hist.filter((F.col("operation") == "STREAM MERGE")
+                       & (F.get_json_object("parameters", "$.epoch") == F.lit(str(epoch))))
+    return done.limit(1).count() > 0
 
 
 def apply_landed_keys(spark: SparkSession, work: str, table_root: str, epoch: int, touched: DataFrame) -> None:
@@ -43,19 +54,21 @@ def apply_landed_keys(spark: SparkSession, work: str, table_root: str, epoch: in
     next table version."""
     base = spark.read.parquet(f"{work}/base")
     change_cols = [f.name for f in SCHEMAS["store_changes"].fields]
-    landed = spark.read.parquet(f"{work}/landed").select(*change_cols)
-    keys = touched.select(KEY).filter(F.col(KEY).isNotNull()).distinct()
-    judged = judge_store_changes(landed.join(keys, KEY, "left_semi"))
+    keys = touched.select(KEY).filter(F.col(KEY).isNotNull()).distinct().select(KEY, _bucket())
+    landed_all = spark.read.parquet(f"{work}/landed")
+    landed = landed_all.join(keys, ["_bucket", KEY], "left_semi").select(*change_cols)
+    base = base.join(keys, ["_bucket", KEY], "left_semi").select(*STORE_LINE_COLUMNS)
+    keys = keys.select(KEY)
+    judged = judge_store_changes(landed)
     latest = changes.latest_changes(judged.filter(F.col("reason").isNull()), KEY, BATCH, STORE_LINE_COLUMNS)
-    kept_base = base.join(keys, KEY, "left_semi").join(latest.select(KEY), KEY, "left_anti")
+    kept_base = base.join(latest.select(KEY), KEY, "left_anti")
     previous = versions.read_version(spark, table_root)
     table = (previous.join(keys, KEY, "left_anti").unionByName(kept_base).unionByName(latest)
              .select(*STORE_LINE_COLUMNS))
     versions.snapshot_load(table, table_root, "STREAM MERGE", {"epoch": epoch})
-    rejected = judge_store_changes(landed.filter(F.col(KEY).isNull())).unionByName(
-        judged.filter(F.col("reason").isNotNull()))
-    rejected.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-        f"{work}/quarantine/epoch={epoch:09d}")
+    keyless = judge_store_changes(touched.select(*change_cols).filter(F.col(KEY).isNull()))
+    rejected = keyless.unionByName(judged.filter(F.col("reason").isNotNull()))
+    rejected.write.mode("overwrite").parquet(f"{work}/quarantine/epoch={epoch:09d}")
 
 
 def stream_store_changes(spark: SparkSession, root: str, work: str | None = None,
@@ -67,14 +80,16 @@ def stream_store_changes(spark: SparkSession, root: str, work: str | None = None
     table_root = f"{work}/store_lines"
     if versions.latest_version(spark, table_root) is None:
         base = read_table(spark, root, "store_lines").dropDuplicates()
-        base.write.mode("overwrite").parquet(f"{work}/base")
-        versions.snapshot_load(spark.read.parquet(f"{work}/base"), table_root, "WRITE", {"source": "store_lines"})
+        base.withColumn("_bucket", _bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(f"{work}/base")
+        versions.snapshot_load(spark.read.parquet(f"{work}/base").select(*STORE_LINE_COLUMNS), table_root,
+                               "WRITE", {"source": "store_lines"})
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if epoch in _recorded_epochs(spark, table_root):
+        if _already_applied(spark, table_root, epoch):
             return
-        batch.write.mode("overwrite").parquet(f"{work}/landed/epoch={epoch:09d}")
-        arrived = spark.read.parquet(f"{work}/landed/epoch={epoch:09d}")
+        landing = f"{work}/landed/epoch={epoch:09d}"
+        batch.withColumn("_bucket", _bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(landing)
+        arrived = spark.read.parquet(landing)
         apply_landed_keys(spark, work, table_root, epoch, arrived)
 
     stream = read_table_stream(spark, root, "store_changes", source_dir, files_per_trigger)
