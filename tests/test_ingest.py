@@ -7,6 +7,7 @@ CASES = [
     (ingest.ingest_store_lines, ingest.INGEST_STORE_LINES_SQL),
     (ingest.monthly_sales_by_region, ingest.MONTHLY_SALES_BY_REGION_SQL),
     (ingest.ingest_purchases, ingest.INGEST_PURCHASES_SQL),
+    (ingest.quarantine_report, ingest.QUARANTINE_REPORT_SQL),
     (star_schema.build_star_schema, star_schema.BUILD_STAR_SCHEMA_SQL),
     (extract.validate_and_copy_extract, extract.VALIDATE_AND_COPY_EXTRACT_SQL),
     (extract.convert_formats, extract.CONVERT_FORMATS_SQL),

@@ -120,6 +120,7 @@ def test_fill_then_dedup_merges_missing_discount(spark):
 
 
 def test_constraint_checks(spark):
+    # Made-up addresses for the test.
     people = spark.createDataFrame([(1, "a@x"), (2, "A@x"), (3, "a@x"), (4, None), (5, None), (None, "b@x")],
                                    "id long, email string")
     dup = sorted(r.id for r in constraints.check_unique(people, ["email"]).collect())

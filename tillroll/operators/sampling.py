@@ -8,7 +8,7 @@ exact and its rows are the same however the data is split.
 
 Finding the cut does not sort the data or pass it through one task. The keys
 are read 16 bits at a time: each pass counts the rows of the still-open
-region per 16-bit digit (at most 65,536 small rows reach the driver), which
+region per 16-bit digit (at most 65,536 small rows reach Spark's driver), which
 fixes one more digit of the cut. Once the open region is small it is ranked
 exactly. Rows with equal keys have equal values, so when many copies of one
 row straddle the cut, the right number of copies is produced from one of them.

@@ -172,3 +172,35 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
         .select(F.lit("ingest_purchases").alias("job"), F.lit("unparsed_date").alias("reason"))
     return (lines.unionByName(store_changes).unionByName(dates)
             .groupBy("job", "reason").agg(F.count(F.lit(1)).alias("rejected_rows")))
+
+
+def _quarantine_report_sql() -> str:
+    from tillroll.plans.store_changes import JUDGED_CHANGES_SQL
+
+    return f"""
+WITH lines AS (
+  SELECT d.*, try_strptime(order_date, '%m/%d/%Y')::DATE AS od, try_strptime(ship_date, '%m/%d/%Y')::DATE AS sd,
+         count(*) OVER (PARTITION BY row_id) AS versions
+  FROM (SELECT DISTINCT * FROM store_lines) d),
+judged AS (
+  SELECT CASE WHEN row_id IS NULL THEN 'null_row_id'
+              WHEN od IS NULL THEN 'bad_order_date'
+              WHEN ship_date IS NOT NULL AND sd IS NULL THEN 'bad_ship_date'
+              WHEN sd < od THEN 'ship_before_order'
+              WHEN quantity IS NULL OR quantity < 1 THEN 'bad_quantity'
+              WHEN sales IS NULL THEN 'null_sales'
+              WHEN discount < 0 OR discount > 0.8 THEN 'bad_discount'
+              WHEN versions > 1 THEN 'conflicting_row_id' END AS reason
+  FROM lines)
+SELECT 'ingest_store_lines' AS job, reason, count(*)::BIGINT AS rejected_rows
+FROM judged WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'apply_store_changes', reason, count(*)::BIGINT FROM {JUDGED_CHANGES_SQL} j
+WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'ingest_purchases', 'unparsed_date', count(*)::BIGINT FROM purchases
+WHERE transaction_date IS NOT NULL AND {_PURCHASE_DATE} IS NULL HAVING count(*) > 0
+"""
+
+
+QUARANTINE_REPORT_SQL = _quarantine_report_sql()

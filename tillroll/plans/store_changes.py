@@ -82,7 +82,7 @@ def apply_store_changes(spark: SparkSession, root: str, work: str | None = None)
 _TARGET = "(SELECT DISTINCT * FROM store_lines)"
 _CHANGES = "(SELECT DISTINCT * FROM store_changes)"
 _LINE_COLS = ", ".join(STORE_LINE_COLUMNS)
-_JUDGED = f"""
+JUDGED_CHANGES_SQL = f"""
 (SELECT c.*,
         CASE WHEN row_id IS NULL THEN 'null_key'
              WHEN count(DISTINCT ({_LINE_COLS})) OVER (PARTITION BY batch_no, row_id) > 1
@@ -92,7 +92,7 @@ _JUDGED = f"""
 _SOURCE = f"""
 (SELECT {_LINE_COLS} FROM (
    SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY batch_no DESC) AS rn
-   FROM {_JUDGED} WHERE reason IS NULL)
+   FROM {JUDGED_CHANGES_SQL} WHERE reason IS NULL)
  WHERE rn = 1)
 """
 _AFTER = f"""
@@ -121,7 +121,7 @@ SELECT (SELECT count(*) FROM {_TARGET})::BIGINT AS rows_before,
        (SELECT count(*) FROM {_UPDATED})::BIGINT AS updated_keys,
        (SELECT count(DISTINCT row_id) FROM {_SOURCE} WHERE row_id NOT IN (SELECT row_id FROM {_TARGET}))::BIGINT
          AS inserted_keys,
-       (SELECT count(*) FROM {_JUDGED} WHERE reason IS NOT NULL)::BIGINT AS rejected_rows,
+       (SELECT count(*) FROM {JUDGED_CHANGES_SQL} WHERE reason IS NOT NULL)::BIGINT AS rejected_rows,
        (SELECT count(*) FROM {_AFTER})::BIGINT AS rows_after,
        ((SELECT count(*) FROM {_TARGET})
         + (SELECT count(DISTINCT row_id) FROM {_SOURCE} WHERE row_id NOT IN (SELECT row_id FROM {_TARGET}))
@@ -158,7 +158,7 @@ MERGE_ROW_TRACE_SQL = f"""
 WITH k AS (SELECT min(row_id) AS id FROM {_UPDATED})
 SELECT 'before' AS stage, row_id, order_ref, discount, profit FROM {_TARGET} WHERE row_id = (SELECT id FROM k)
 UNION ALL
-SELECT 'incoming', row_id, order_ref, discount, profit FROM {_JUDGED}
+SELECT 'incoming', row_id, order_ref, discount, profit FROM {JUDGED_CHANGES_SQL}
   WHERE reason IS NULL AND row_id = (SELECT id FROM k)
 UNION ALL
 SELECT 'after', row_id, order_ref, discount, profit FROM {_AFTER} WHERE row_id = (SELECT id FROM k)
