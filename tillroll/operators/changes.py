@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_sum
@@ -75,16 +75,18 @@ def accept_changes(changes: DataFrame, key: str, batch: str, line_cols: list[str
 
     Adds ``reason``: 'null_key' for a NULL key, 'conflicting_rows' for every
     row of a key that appears in one batch with different line values, NULL
-    for an accepted row. Conflicts are found with a window over (batch, key),
-    small groups that the shuffle spreads evenly.
+    for an accepted row. Conflicts are found by comparing the smallest and
+    largest line values per (batch, key), a two-phase aggregate joined back.
     """
     resends_removed = changes.dropDuplicates()
-    w = Window.partitionBy(batch, key)
     packed = F.struct(*[F.col(c) for c in line_cols])
-    consistent = F.min(packed).over(w) == F.max(packed).over(w)
-    return resends_removed.withColumn(
+    groups = (resends_removed.filter(F.col(key).isNotNull()).groupBy(batch, key)
+              .agg((F.min(packed) == F.max(packed)).alias("_consistent")))
+    judged = resends_removed.join(groups, [batch, key], "left")
+    return judged.withColumn(
         "reason", F.when(F.col(key).isNull(), F.lit("null_key"))
-        .when(~consistent, F.lit("conflicting_rows")).otherwise(F.lit(None).cast("string")))
+        .when(~F.col("_consistent"), F.lit("conflicting_rows")).otherwise(F.lit(None).cast("string"))) \
+        .drop("_consistent").select(*changes.columns, "reason")
 
 
 def latest_changes(accepted: DataFrame, key: str, batch: str, line_cols: list[str]) -> DataFrame:

@@ -76,3 +76,17 @@ def collapse_spaces(col: Column | str) -> Column:
     """Trim outer spaces and turn inner runs of spaces into one; case is kept."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(F.trim(c), " {2,}", " ")
+
+
+def with_key_count(df: DataFrame, keys: list[str], out: str = "_versions") -> DataFrame:
+    """Add ``out``, the number of rows sharing each row's ``keys``.
+
+    A two-phase count joined back on the keys, rather than a window: a
+    window holds each key in one task, while the join of a very common key
+    can be split by adaptive execution. NULL keys count together.
+    """
+    renamed = [f"_key{i}" for i in range(len(keys))]
+    counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
+              .select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], out))
+    cond = [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
+    return df.join(counts, cond, "inner").drop(*renamed)

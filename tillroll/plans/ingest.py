@@ -8,7 +8,7 @@ each one breaks, to a quarantine table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import PURCHASE_DATE_FORMATS, parse_date, parse_date_multi, parse_failed
@@ -40,13 +40,10 @@ def judge_store_lines(lines: DataFrame) -> DataFrame:
     """Distinct store lines, typed, with ``reason`` NULL for a valid line.
 
     Whole-row copies collapse first; a row id that still has several
-    versions is rejected with all of them (a window over row id: row ids
-    are small groups that the shuffle spreads evenly).
+    version is rejected with all of them.
     """
     distinct = lines.select(*STORE_LINE_COLUMNS).dropDuplicates()
-    versions = F.count(F.lit(1)).over(Window.partitionBy("row_id"))
-    typed = distinct.withColumns({
-        "_versions": versions,
+    typed = cleaning.with_key_count(distinct, ["row_id"]).withColumns({
         "_order_date": parse_date("order_date"),
         "_ship_date": parse_date("ship_date"),
     })

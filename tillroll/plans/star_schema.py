@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,7 +49,7 @@ def split_star(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFra
     customers = cleaning.extract_dimension(lines, "customer_ref", CUSTOMER_ATTRS, "row_id")
     products = cleaning.extract_dimension(lines, "product_ref", PRODUCT_ATTRS, "row_id")
     distinct = lines.dropDuplicates()
-    versions = distinct.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("row_id")))
+    versions = cleaning.with_key_count(distinct, ["row_id"])
     facts = (versions.filter(F.col("_versions") == 1)
              .withColumns({"order_date": parse_date("order_date"), "ship_date": parse_date("ship_date")})
              .select(*[f.name for f in FACT_SCHEMA.fields]))

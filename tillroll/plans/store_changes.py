@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.derive import discount_correction
@@ -217,8 +217,7 @@ def clean_lines(df: DataFrame) -> DataFrame:
     """Drop lines with any NULL, then whole-row copies, then every line of a
     row id that is still repeated (its lines disagree)."""
     distinct = cleaning.dedup_rows(cleaning.drop_null_rows(df))
-    copies = F.count(F.lit(1)).over(Window.partitionBy(KEY))
-    return distinct.withColumn("_n", copies).filter(F.col("_n") == 1).drop("_n")
+    return cleaning.with_key_count(distinct, [KEY], "_n").filter(F.col("_n") == 1).drop("_n")
 
 
 def run_incremental_load(spark: SparkSession, root: str, work: str | None = None,
