@@ -21,6 +21,9 @@ CASES = [
     (shop.orders_with_optional_customer, shop.ORDERS_WITH_OPTIONAL_CUSTOMER_SQL),
     (shop.order_line_details, shop.ORDER_LINE_DETAILS_SQL),
     (shop.table_row_counts, shop.TABLE_ROW_COUNTS_SQL),
+    (shop.orders_in_window, shop.ORDERS_IN_WINDOW_SQL),
+    (shop.order_count, shop.ORDER_COUNT_SQL),
+    (shop.product_categories, shop.PRODUCT_CATEGORIES_SQL),
 ]
 
 

@@ -251,3 +251,33 @@ SELECT (SELECT count(*) FROM web_customers)::BIGINT AS customers,
        (SELECT count(*) FROM web_orders)::BIGINT AS orders,
        (SELECT count(*) FROM web_order_items)::BIGINT AS order_items
 """
+
+
+def orders_in_window(spark: SparkSession, root: str, lo: _dt.date = _dt.date(2024, 8, 15),
+                     hi: _dt.date = _dt.date(2024, 8, 31)) -> DataFrame:
+    """Orders dated from ``lo`` to ``hi`` inclusive, any status: id, customer
+    and total."""
+    orders = read_table(spark, root, "web_orders")
+    return filters.filter_date_between(orders, "order_date", lo, hi).select("order_id", "customer_id", "total_amount")
+
+
+ORDERS_IN_WINDOW_SQL = """
+SELECT order_id, customer_id, total_amount FROM web_orders
+WHERE order_date BETWEEN DATE '2024-08-15' AND DATE '2024-08-31'
+"""
+
+
+def order_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of orders in the order table."""
+    return relational.count_rows(read_table(spark, root, "web_orders"), out="total_orders")
+
+
+ORDER_COUNT_SQL = "SELECT count(*)::BIGINT AS total_orders FROM web_orders"
+
+
+def product_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct product categories of the catalog."""
+    return relational.distinct_values(read_table(spark, root, "web_products"), ["category"])
+
+
+PRODUCT_CATEGORIES_SQL = "SELECT DISTINCT category FROM web_products"
