@@ -56,7 +56,7 @@ def run_store_merge(spark: SparkSession, root: str, work: str | None = None) ->
     work = work or new_work_dir(spark, "store_merge")
     table_root = f"{work}/store_lines"
     target = read_table(spark, root, "store_lines").dropDuplicates()
-    versions.snapshot_load(target, table_root, "WRITE", {"source": "store_lines", "copies": "removed"})
+    versions.snapshot_load(target, table_root, "WRITE", {"source": "store_lines", "copies": "removed"}, [KEY])
     before = versions.read_version(spark, table_root, 0)
 
     judge_store_changes(read_table(spark, root, "store_changes")) \
@@ -69,7 +69,8 @@ def run_store_merge(spark: SparkSession, root: str, work: str | None = None) ->
     source = spark.read.parquet(f"{work}/changes_latest")
 
     merged = changes.merge_upsert(before, source, [KEY])
-    version = versions.snapshot_load(merged, table_root, "MERGE", {"predicate": f"target.{KEY} = source.{KEY}"})
+    version = versions.snapshot_load(merged, table_root, "MERGE", {"predicate": f"target.{KEY} = source.{KEY}"},
+                                     [KEY])
     after = versions.read_version(spark, table_root, version)
     return StoreMerge(before, judged, source, after, table_root, version)
 
