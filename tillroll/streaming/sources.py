@@ -4,20 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.schemas import SCHEMAS
+from tillroll.sources.schemas import SCHEMAS, table_path
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, source_dir: str | None = None,
                       files_per_trigger: int | None = None) -> DataFrame:
-    """Stream table ``name``: the single file ``<root>/<name>.parquet``, or
-    every Parquet file that lands in ``source_dir``. Files are picked up in
+    """Stream table ``name`` stored at ``<root>/<name>.parquet`` (one file or
+    a folder of files), or every Parquet file that lands in ``source_dir``. Files are picked up in
     arrival order; ``files_per_trigger`` bounds each micro-batch."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if source_dir is None:
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return reader.parquet(source_dir)
+    if source_dir is not None:
+        return reader.parquet(source_dir)
+    table = table_path(root, name)
+    if _is_folder(spark, table):
+        return reader.parquet(table)
+    # A table stored as one file: stream its folder, taking only that file.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(jpath).isDirectory())
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
