@@ -160,3 +160,44 @@ def test_round_cast_and_parse_helpers(spark):
     days = spark.createDataFrame([(dt.date(2023, 12, 31),), (dt.date(2024, 1, 1),), (dt.date(2024, 12, 31),)], "d date")
     assert filters.filter_year(days, "d", 2024).count() == 2
     assert filters.filter_year(days, "d", 2024).count() == days.filter(F.year("d") == 2024).count()
+
+
+def test_set_operations_and_sorts(spark):
+    a = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "k long")
+    b = spark.createDataFrame([(2,), (3,), (4,), (None,)], "k long")
+    assert sorted(r.k for r in relational.key_intersect(a, b, ["k"]).collect() if r.k is not None) == [2, 3]
+    assert sorted(r.k for r in relational.key_except(a, b, ["k"]).collect()) == [1]
+    # A NULL key matches nothing, so the anti join keeps it; EXCEPT treats NULLs as equal.
+    assert sorted((r.k for r in relational.join_anti(a, b, "k").collect()), key=repr) == [1, None]
+    assert [r.k for r in relational.join_semi(a, b, "k").orderBy("k").collect()] == [2, 2, 3]
+    assert relational.union_all(a, b.withColumn("x", F.lit(1))).count() == 9
+    assert [r.k for r in relational.sort_rows(a, [F.col("k").desc_nulls_last()]).collect()] == [3, 2, 2, 1, None]
+    assert [r.k for r in relational.head_rows(a, 2, ["k"]).collect()] == [None, 1]
+    assert [r.k for r in relational.tail_rows(a, 2, ["k"]).collect()] == [2, 3]
+
+
+def test_stamp_date_and_multi_format_timestamps(spark):
+    import datetime as dt
+
+    from tillroll.functions import dates, derive
+
+    df = spark.createDataFrame([("2024-01-02 03:04:05",), ("02/01/2024 03:04",), ("nope",), (None,)], "t string")
+    stamped = derive.stamp_date(df, "loaded_on", dt.date(2025, 1, 6)).collect()
+    assert {r.loaded_on for r in stamped} == {dt.date(2025, 1, 6)}
+    parsed = df.select(dates.parse_timestamp_multi("t", ["yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm"]).alias("ts"),
+                       "t").collect()
+    assert parsed[0].ts == dt.datetime(2024, 1, 2, 3, 4, 5) and parsed[1].ts == dt.datetime(2024, 1, 2, 3, 4)
+    assert parsed[2].ts is None and parsed[3].ts is None
+
+
+def test_group_sum_and_date_half_open(spark):
+    import datetime as dt
+
+    from tillroll.operators import filters
+
+    df = spark.createDataFrame([("a", 0.1, dt.date(2024, 1, 31)), ("a", 0.2, dt.date(2024, 2, 1)),
+                                ("b", None, dt.date(2024, 1, 1))], "k string, v double, d date")
+    sums = {r.k: r.total for r in relational.group_sum(df, ["k"], "v").collect()}
+    assert float(sums["a"]) == 0.3 and sums["b"] is None
+    jan = filters.filter_date_half_open(df, "d", dt.date(2024, 1, 1), dt.date(2024, 2, 1))
+    assert sorted(r.k for r in jan.collect()) == ["a", "b"]

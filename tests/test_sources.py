@@ -63,3 +63,9 @@ def test_typed_table_insert_by_name(spark, tmp_path):
     got = spark.table("t_insert_by_name").collect()
     assert [(r.id, r.name) for r in got] == [(1, "a")]
     assert dict(spark.table("t_insert_by_name").dtypes)["id"] == "bigint"
+
+
+def test_table_replace_replaces(spark, tmp_path):
+    catalog.table_replace(spark.createDataFrame([(1,)], "x long"), "t_replace", str(tmp_path / "a"))
+    catalog.table_replace(spark.createDataFrame([(2,), (3,)], "x long"), "t_replace", str(tmp_path / "b"))
+    assert sorted(r.x for r in spark.table("t_replace").collect()) == [2, 3]

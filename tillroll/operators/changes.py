@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_sum
+from tillroll.operators.relational import key_except, key_intersect
 
 
 def first_failure(rules: list[tuple[str, Column]]) -> Column:
@@ -116,7 +117,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataF
 
 def updated_keys(before: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct source keys already present in the target."""
-    return source.select(*keys).distinct().join(before.select(*keys), keys, "left_semi")
+    return key_intersect(source, before, keys)
 
 
 def merge_measure_delta(before: DataFrame, source: DataFrame, after: DataFrame, keys: list[str],
@@ -146,7 +147,7 @@ def merge_reconcile(before: DataFrame, judged: DataFrame, source: DataFrame, aft
     """
     spark = before.sparkSession
     upd = updated_keys(before, source, [key])
-    ins = source.select(key).distinct().join(before.select(key), key, "left_anti")
+    ins = key_except(source, before, [key])
 
     def count(df: DataFrame) -> Column:
         return df.agg(F.count(F.lit(1))).scalar()

@@ -9,6 +9,7 @@ logic: a NULL never passes ``=``, ``!=``, ``>`` or ``between``.
 from __future__ import annotations
 
 import re
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -99,9 +100,7 @@ def filter_date_half_open(df: DataFrame, col: str, lo, hi, where: Column | None
 def filter_year(df: DataFrame, col: str, year: int) -> DataFrame:
     """Rows whose date falls in ``year``, written as a date range so the
     Parquet reader can skip row groups by their statistics."""
-    from tillroll.functions.dates import year_range
-
-    return df.filter(year_range(col, year))
+    return filter_date_half_open(df, col, date(year, 1, 1), date(year + 1, 1, 1))
 
 
 def filter_in(df: DataFrame, col: str, values) -> DataFrame:

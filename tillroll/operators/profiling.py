@@ -6,7 +6,7 @@ on each task) whose result is a handful of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,6 +84,3 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         tagged = part if tagged is None else tagged.unionAll(part)
     return tagged.agg(*[F.count_if(F.col("t") == i).cast("long").alias(n) for i, n in enumerate(names)])
 
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -14,7 +14,7 @@ the data, even when one key or one value holds a large share of all rows:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.workspace import materialize
@@ -110,6 +110,3 @@ def sequence_within(df: DataFrame, key: str, date_col: str, tie_col: str,
     return (joined.withColumn(out, (F.col("_off") + F.row_number().over(wn)).cast("int"))
             .drop("_dn", "_dv", "_off"))
 
-
-def order_desc(col: str) -> Column:
-    return F.col(col).desc()

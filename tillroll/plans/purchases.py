@@ -157,7 +157,7 @@ def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     survivors = cleaning.dedup_by_key(_purchases(spark, root), ["user_name", "transaction_date"],
                                       ["transaction_id"])
     filled = cleaning.fill_nulls(survivors.select("product_category", "purchase_amount"), {"purchase_amount": 0.0})
-    totals = filled.groupBy("product_category").agg(exact_sum("purchase_amount").alias("_t"))
+    totals = relational.group_sum(filled, ["product_category"], "purchase_amount", out="_t")
     return totals.select("product_category", round_half_away(F.col("_t")).alias("total_revenue")) \
         .orderBy(F.col("total_revenue").desc(), "product_category")
 

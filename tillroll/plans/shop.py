@@ -12,7 +12,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import year_range
 from tillroll.functions.derive import price_tier_expr
 from tillroll.operators import filters, profiling, relational
 from tillroll.sources.schemas import read_table
@@ -52,7 +51,7 @@ def status_count_revenue(spark: SparkSession, root: str) -> DataFrame:
     orders = read_table(spark, root, "web_orders")
     out = relational.group_count_sum(orders, ["status"], "total_amount",
                                      count_out="order_count", sum_out="total_revenue")
-    return out.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("status").asc_nulls_first())
+    return relational.sort_rows(out, [F.col("total_revenue").desc_nulls_last(), F.col("status").asc_nulls_first()])
 
 
 STATUS_COUNT_REVENUE_SQL = """
@@ -142,7 +141,7 @@ WHERE order_date BETWEEN DATE '2024-08-10' AND DATE '2024-08-25' AND status <> '
 
 def filter_join_year(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
     """Customers who joined in ``year``, as a date range the scan can use."""
-    return read_table(spark, root, "web_customers").filter(year_range("join_date", year))
+    return filters.filter_year(read_table(spark, root, "web_customers"), "join_date", year)
 
 
 FILTER_JOIN_YEAR_SQL = "SELECT * FROM web_customers WHERE year(join_date) = 2024"

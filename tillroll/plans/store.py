@@ -182,7 +182,7 @@ WHERE sales = (SELECT max(sales) FROM store_lines m WHERE m.customer_ref = l.cus
 def lines_above_average(spark: SparkSession, root: str) -> DataFrame:
     """Lines whose sales are strictly above the mean line, largest first."""
     above = relational.rows_above_average(_lines(spark, root), "sales")
-    return above.select("row_id", "customer_ref", "sales").orderBy(F.col("sales").desc())
+    return relational.sort_rows(above.select("row_id", "customer_ref", "sales"), [F.col("sales").desc()])
 
 
 LINES_ABOVE_AVERAGE_SQL = """

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.derive import discount_correction
 from tillroll.operators import changes, cleaning, profiling, sampling
+from tillroll.operators.relational import join_anti, union_all
 from tillroll.sources import versions
 from tillroll.sources.schemas import STORE_LINE_COLUMNS, read_table
 from tillroll.workspace import new_work_dir
@@ -184,8 +185,6 @@ FROM store_changes c WHERE row_id IS NOT NULL
 def union_change_batches(spark: SparkSession, root: str) -> DataFrame:
     """Change rows and extract lines stacked by column name, every row kept;
     lines get NULL ``batch_no`` and ``received_at``."""
-    from tillroll.operators.relational import union_all
-
     return union_all(read_table(spark, root, "store_changes"), read_table(spark, root, "store_lines"))
 
 
@@ -257,7 +256,7 @@ def run_incremental_load(spark: SparkSession, root: str, work: str | None = None
     cleaned = versions.read_version(spark, table_root, 1)
 
     corrected = discount_correction(sampling.sample_exact(cleaned, correction_frac, CORRECTION_SEED))
-    fresh = holdout.join(loaded.select(KEY), KEY, "left_anti")
+    fresh = join_anti(holdout, loaded.select(KEY), KEY)
     first_per_key = cleaning.first_by(fresh, [KEY], ["_h1", "_h2"], ["_h1", "_h2"] + STORE_LINE_COLUMNS[1:])
     inserts = first_per_key.orderBy("_h1", "_h2").limit(new_rows).select(*STORE_LINE_COLUMNS)
     batch = corrected.unionByName(inserts)
