@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
-from tillroll.operators import cleaning, constraints, ranking, relational, sampling
+from tillroll.operators import changes, cleaning, constraints, ranking, relational, sampling
 
 
 def _rank_brute(values):
@@ -201,3 +201,13 @@ def test_group_sum_and_date_half_open(spark):
     assert float(sums["a"]) == 0.3 and sums["b"] is None
     jan = filters.filter_date_half_open(df, "d", dt.date(2024, 1, 1), dt.date(2024, 2, 1))
     assert sorted(r.k for r in jan.collect()) == ["a", "b"]
+
+
+def test_merge_refuses_bad_source(spark):
+    target = spark.createDataFrame([(1, "a")], "k long, v string")
+    with pytest.raises(ValueError):
+        changes.merge_upsert(target, spark.createDataFrame([(2, "b"), (2, "c")], "k long, v string"), ["k"])
+    with pytest.raises(ValueError):
+        changes.merge_upsert(target, spark.createDataFrame([(None, "b")], "k long, v string"), ["k"])
+    with pytest.raises(ValueError):
+        changes.merge_upsert(target, spark.createDataFrame([(2, 1)], "k long, v int"), ["k"])

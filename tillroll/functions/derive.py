@@ -47,7 +47,7 @@ def corrected_discount(discount: Column | str, step: float = 0.05, cap: float =
     return F.when(d.isNull(), F.lit(None).cast("double")).when(raised <= F.lit(cap), raised).otherwise(F.lit(cap))
 
 
-def discount_correction(df: DataFrame, step: float = 0.05, cap: float = 0.8, margin: float = 0.3,
+def apply_discount_correction(df: DataFrame, step: float = 0.05, cap: float = 0.8, margin: float = 0.3,
                         discount: str = "discount", sales: str = "sales",
                         profit: str = "profit") -> DataFrame:
     """Raise the discount up to a cap, then ``profit = sales * (1 - discount) * margin``."""
@@ -55,11 +55,10 @@ def discount_correction(df: DataFrame, step: float = 0.05, cap: float = 0.8, mar
     return out.withColumn(profit, _col(sales) * (F.lit(1.0) - _col(discount)) * F.lit(margin))
 
 
-def seeded_quantity(df: DataFrame, cols, out: str = "quantity", seed: int = 42,
-                    lo: int = 1, hi: int = 3) -> DataFrame:
+def seeded_int_column(df: DataFrame, out: str, keys, lo: int = 1, hi: int = 3, seed: int = 42) -> DataFrame:
     """A simulated integer from ``lo`` to ``hi`` that depends only on the
-    row's values in ``cols`` and the seed, so reruns give the same value."""
-    return df.withColumn(out, seeded_int(cols, seed, lo, hi))
+    row's values in ``keys`` and the seed, so reruns give the same value."""
+    return df.withColumn(out, seeded_int(keys, seed, lo, hi))
 
 
 def stamp_date(df: DataFrame, out: str, as_of: _dt.date | None = None) -> DataFrame:

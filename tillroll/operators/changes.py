@@ -103,18 +103,37 @@ def latest_changes(accepted: DataFrame, key: str, batch: str, line_cols: list[st
         .select(*line_cols)
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str], validate: bool = True) -> DataFrame:
     """Upsert: target rows whose key is in ``source`` are replaced whole (NULLs
     in the source included), new keys inserted, other rows kept.
 
-    ``source`` must hold at most one row per key and no NULL key; use
-    :func:`latest_changes` to get there. Target rows are read once, through
-    an anti join on the key.
+    ``source`` must hold at most one row per key and no NULL key (use
+    :func:`latest_changes` to get there) and the target's columns and types;
+    with ``validate`` a breach raises ``ValueError`` (one aggregate over the
+    source). Target rows are read once, through an anti join on the key.
     """
+    if validate:
+        check_merge_source(target, source, keys)
     kept = target.join(source.select(*keys), keys, "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 
+def check_merge_source(target: DataFrame, source: DataFrame, keys: list[str]) -> None:
+    """Raise ``ValueError`` if the source's schema differs from the target's or
+    a source key is NULL or repeated; the anti-join upsert equals MERGE only
+    when neither happens."""
+    wanted = {f.name: f.dataType for f in target.schema.fields}
+    got = {f.name: f.dataType for f in source.schema.fields}
+    if any(got.get(name) != dtype for name, dtype in wanted.items()):
+        raise ValueError(f"merge source schema {source.schema.simpleString()} does not match "
+                         f"target {target.schema.simpleString()}")
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    bad = (source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+           .filter(null_key | (F.col("_n") > 1)).limit(1).collect())
+    if bad:
+        raise ValueError(f"merge source has a NULL or repeated key: {bad[0].asDict()}")
+
+
 def updated_keys(before: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct source keys already present in the target."""
     return key_intersect(source, before, keys)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.derive import line_total, seeded_quantity
+from tillroll.functions.derive import line_total, seeded_int_column
 from tillroll.operators import cleaning, filters
 from tillroll.sources.files import csv_scan, csv_sink
 from tillroll.sources.schemas import SCHEMAS, read_table
@@ -45,7 +45,7 @@ def clean_catalog(listings: DataFrame, seed: int = 42) -> DataFrame:
     and ``total_amount = initial_price * quantity``."""
     filled = cleaning.fill_nulls(listings, {"discount": 0.0}, nan_too=True)
     distinct = cleaning.dedup_rows(filled)
-    with_qty = seeded_quantity(distinct, LISTING_COLUMNS, "quantity", seed)
+    with_qty = seeded_int_column(distinct, "quantity", LISTING_COLUMNS, 1, 3, seed)
     return line_total(with_qty, "initial_price", "quantity", "total_amount")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_date
-from tillroll.functions.derive import discount_correction as _discount_correction
+from tillroll.functions.derive import apply_discount_correction
 from tillroll.functions.money import exact_sum, round_half_away
 from tillroll.operators import cleaning, constraints, profiling, ranking, relational, sampling
 from tillroll.sources.schemas import STORE_LINE_COLUMNS, read_table
@@ -246,7 +246,7 @@ DROP_NULL_ROWS_SQL = "SELECT * FROM store_lines WHERE " + " AND ".join(
 
 def discount_correction(spark: SparkSession, root: str) -> DataFrame:
     """Discount raised by 0.05 up to 0.8, profit recomputed at a 30% margin."""
-    fixed = _discount_correction(_lines(spark, root).select("row_id", "sales", "discount", "profit"))
+    fixed = apply_discount_correction(_lines(spark, root).select("row_id", "sales", "discount", "profit"))
     return fixed.select("row_id", "sales", "discount", "profit")
 
 

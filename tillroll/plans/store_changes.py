@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.derive import discount_correction
+from tillroll.functions.derive import apply_discount_correction
 from tillroll.operators import changes, cleaning, profiling, sampling
 from tillroll.operators.relational import join_anti, union_all
 from tillroll.sources import versions
@@ -255,7 +255,7 @@ def run_incremental_load(spark: SparkSession, root: str, work: str | None = None
     versions.snapshot_load(clean_lines(loaded), table_root, "WRITE", {"cleaned": True})
     cleaned = versions.read_version(spark, table_root, 1)
 
-    corrected = discount_correction(sampling.sample_exact(cleaned, correction_frac, CORRECTION_SEED))
+    corrected = apply_discount_correction(sampling.sample_exact(cleaned, correction_frac, CORRECTION_SEED))
     fresh = join_anti(holdout, loaded.select(KEY), KEY)
     first_per_key = cleaning.first_by(fresh, [KEY], ["_h1", "_h2"], ["_h1", "_h2"] + STORE_LINE_COLUMNS[1:])
     inserts = first_per_key.orderBy("_h1", "_h2").limit(new_rows).select(*STORE_LINE_COLUMNS)
