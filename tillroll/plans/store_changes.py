@@ -69,7 +69,9 @@ def run_store_merge(spark: SparkSession, root: str, work: str | None = None) ->
         .write.mode("overwrite").parquet(f"{work}/changes_latest")
     source = spark.read.parquet(f"{work}/changes_latest")
 
-    merged = changes.merge_upsert(before, source, [KEY])
+    # One row per key by construction (latest_changes groups by it), so the
+    # source needs no separate validation pass.
+    merged = changes.merge_upsert(before, source, [KEY], validate=False)
     version = versions.snapshot_load(merged, table_root, "MERGE", {"predicate": f"target.{KEY} = source.{KEY}"},
                                      [KEY])
     after = versions.read_version(spark, table_root, version)
