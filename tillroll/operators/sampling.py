@@ -127,7 +127,7 @@ def find_cut(keyed: DataFrame, k: int, n: int, first_hist: list | None = None) -
 def _replicate(one_row: DataFrame, times: int) -> DataFrame:
     """``times`` copies of a one-row frame, produced in parallel."""
     spark = one_row.sparkSession
-    slices = max(1, min(spark.sparkContext.defaultParallelism, times // 100_000 + 1))
+    slices = max(1, min(10_000, times // 100_000 + 1))
     copies = spark.range(0, times, numPartitions=slices).select(F.lit(0).alias("_j"))
     return copies.join(F.broadcast(one_row.limit(1).withColumn("_j", F.lit(0))), "_j").drop("_j")
 

@@ -25,10 +25,15 @@ def read_table_stream(spark: SparkSession, root: str, name: str, source_dir: str
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the file system that holds it."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.getFileStatus(jpath).isDirectory())
+    """Whether ``path`` is a folder, asked of the file system that holds it
+    (or, where the JVM is out of reach, told by listing its files)."""
+    try:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        return bool(fs.getFileStatus(jpath).isDirectory())
+    except AttributeError:
+        listed = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+        return not (len(listed) == 1 and listed[0]["path"].rstrip("/").endswith(path.rstrip("/").split("/")[-1]))
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
