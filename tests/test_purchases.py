@@ -21,6 +21,7 @@ CASES = [
     (p.distinct_values, p.DISTINCT_VALUES_SQL),
     (p.summary_stats, p.SUMMARY_STATS_SQL),
     (p.tail_rows, p.TAIL_ROWS_SQL),
+    (p.purchase_dedup_audit, p.PURCHASE_DEDUP_AUDIT_SQL),
 ]
 
 

@@ -25,6 +25,7 @@ CASES = [
     (s.duplicate_key_count, s.DUPLICATE_KEY_COUNT_SQL),
     (s.head_rows, s.HEAD_ROWS_SQL),
     (s.check_primary_key, s.CHECK_PRIMARY_KEY_SQL),
+    (s.average_customer_spend, s.AVERAGE_CUSTOMER_SPEND_SQL),
 ]
 
 

@@ -256,3 +256,20 @@ def approx_amount_quantiles(spark: SparkSession, root: str, accuracy: int = 10_0
     return (_purchases(spark, root).groupBy("product_category").agg(q.alias("_q"))
             .select("product_category", F.col("_q")[0].cast("double").alias("p50"),
                     F.col("_q")[1].cast("double").alias("p90")))
+
+
+def purchase_dedup_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows before and after keeping one purchase per user and day, and how
+    many repeat purchases that removed."""
+    before = _purchases(spark, root)
+    after = cleaning.dedup_by_key(before, ["user_name", "transaction_date"], ["transaction_id"])
+    return profiling.step_row_audit(before, after)
+
+
+PURCHASE_DEDUP_AUDIT_SQL = """
+SELECT count(*)::BIGINT AS rows_before,
+       (SELECT count(*) FROM (SELECT DISTINCT user_name, transaction_date FROM purchases))::BIGINT AS rows_after,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT user_name, transaction_date FROM purchases)))::BIGINT
+         AS rows_removed
+FROM purchases
+"""

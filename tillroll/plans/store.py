@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_date
 from tillroll.functions.derive import apply_discount_correction
-from tillroll.functions.money import exact_sum, round_half_away
+from tillroll.functions.money import exact_sum, mean_half_away, round_half_away
 from tillroll.operators import cleaning, constraints, profiling, ranking, relational, sampling
 from tillroll.sources.schemas import STORE_LINE_COLUMNS, read_table
 
@@ -328,3 +328,27 @@ CHECK_PRIMARY_KEY_SQL = """
 SELECT row_id, count(*)::BIGINT AS occurrences, CASE WHEN row_id IS NULL THEN 'null' ELSE 'repeated' END AS violation
 FROM store_lines GROUP BY row_id HAVING row_id IS NULL OR count(*) > 1
 """
+
+
+def average_customer_spend(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the mean customer total (copies collapsed, rounded to cents),
+    the number of customers with a total, and how many are strictly above
+    the mean."""
+    totals = _lines(spark, root).dropDuplicates().groupBy("customer_ref").agg(exact_sum("sales").alias("t"))
+    stats = totals.agg(F.sum("t").alias("s"), F.count("t").alias("n"))
+    st = stats.select(F.struct("s", "n")).scalar()
+    above = totals.filter(F.col("t") * st.getField("n") > st.getField("s")).agg(F.count(F.lit(1)))
+    return stats.select(mean_half_away(F.col("s"), F.col("n")).alias("average_spend"),
+                        F.col("n").alias("customers"), above.scalar().alias("customers_above"))
+
+
+AVERAGE_CUSTOMER_SPEND_SQL = f"""
+WITH t AS (SELECT customer_ref, sum(CAST(sales AS DECIMAL(18,6))) AS s FROM {_DISTINCT_LINES}
+           GROUP BY customer_ref)
+SELECT (sign(sum(s)) * ((2 * abs(CAST(sum(s) * 1000000 AS HUGEINT)) + count(s) * 10000)
+        // (2 * count(s) * 10000)) / 100.0)::DOUBLE AS average_spend,
+       count(s)::BIGINT AS customers,
+       (SELECT count(*) FROM t WHERE s * (SELECT count(s) FROM t) > (SELECT sum(s) FROM t))::BIGINT
+         AS customers_above
+FROM t
+"""
