@@ -69,3 +69,15 @@ def test_table_replace_replaces(spark, tmp_path):
     catalog.table_replace(spark.createDataFrame([(1,)], "x long"), "t_replace", str(tmp_path / "a"))
     catalog.table_replace(spark.createDataFrame([(2,), (3,)], "x long"), "t_replace", str(tmp_path / "b"))
     assert sorted(r.x for r in spark.table("t_replace").collect()) == [2, 3]
+
+
+def test_validate_and_copy_twice_and_on_missing_path(spark, tmp_path):
+    from tillroll.plans import extract
+
+    src = str(tmp_path / "src")
+    spark.createDataFrame([(1, "a")], "row_id long, city string").write.parquet(src)
+    for i in range(2):
+        row = extract.validate_and_copy(spark, src, str(tmp_path / f"dst{i}"), ["ROW_ID", "city"]).first()
+        assert row.passed and row.copied_rows == 1 and row.file_count >= 1
+    missing = extract.validate_and_copy(spark, str(tmp_path / "nope"), str(tmp_path / "dst9"), ["row_id"]).first()
+    assert (missing.exists, missing.file_count, missing.row_count, missing.copied_rows) == (False, 0, 0, 0)

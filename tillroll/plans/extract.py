@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators import profiling
 from tillroll.sources import files
@@ -22,7 +23,7 @@ def validate_and_copy(spark: SparkSession, src: str, dst: str, expected_cols: li
     check = files.file_metadata_check(spark, src, fmt, expected_cols)
     copied = files.copy_dataset(spark, src, dst, fmt) if check["passed"] else 0
     row = dict(check, copied_rows=copied)
-    schema = files.CHECK_SCHEMA.add("copied_rows", "long", False)
+    schema = T.StructType(files.CHECK_SCHEMA.fields + [T.StructField("copied_rows", T.LongType(), False)])
     return spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema)
 
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators import changes
 from tillroll.plans.store_changes import BATCH, KEY, judge_store_changes
@@ -42,6 +43,10 @@ def _bucket() -> Column:
     return F.pmod(F.xxhash64(F.col(KEY)), F.lit(KEY_BUCKETS)).cast("int").alias("_bucket")
 
 
+def _with_bucket(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("_bucket", T.IntegerType())])
+
+
 def _already_applied(spark: SparkSession, table_root: str, epoch: int) -> bool:
     hist = versions.load_history(spark, table_root)
     done = hist.filter((F.col("operation") == "STREAM MERGE")
@@ -52,10 +57,11 @@ def _already_applied(spark: SparkSession, table_root: str, epoch: int) -> bool:
 def apply_landed_keys(spark: SparkSession, work: str, table_root: str, epoch: int, touched: DataFrame) -> None:
     """Recompute the keys in ``touched`` from all landed rows and write the
     next table version."""
-    base = spark.read.parquet(f"{work}/base")
+    base = spark.read.schema(_with_bucket(SCHEMAS["store_lines"])).parquet(f"{work}/base")
     change_cols = [f.name for f in SCHEMAS["store_changes"].fields]
     keys = touched.select(KEY).filter(F.col(KEY).isNotNull()).distinct().select(KEY, _bucket())
-    landed_all = spark.read.parquet(f"{work}/landed")
+    landed_schema = _with_bucket(SCHEMAS["store_changes"]).add("epoch", T.IntegerType())
+    landed_all = spark.read.schema(landed_schema).parquet(f"{work}/landed")
     landed = landed_all.join(keys, ["_bucket", KEY], "left_semi").select(*change_cols)
     base = base.join(keys, ["_bucket", KEY], "left_semi").select(*STORE_LINE_COLUMNS)
     keys = keys.select(KEY)
@@ -81,7 +87,9 @@ def stream_store_changes(spark: SparkSession, root: str, work: str | None = None
     if versions.latest_version(spark, table_root) is None:
         base = read_table(spark, root, "store_lines").dropDuplicates()
         base.withColumn("_bucket", _bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(f"{work}/base")
-        versions.snapshot_load(spark.read.parquet(f"{work}/base").select(*STORE_LINE_COLUMNS), table_root,
+        base_schema = _with_bucket(SCHEMAS["store_lines"])
+        versions.snapshot_load(spark.read.schema(base_schema).parquet(f"{work}/base").select(*STORE_LINE_COLUMNS),
+                               table_root,
                                "WRITE", {"source": "store_lines"})
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -89,7 +97,7 @@ def stream_store_changes(spark: SparkSession, root: str, work: str | None = None
             return
         landing = f"{work}/landed/epoch={epoch:09d}"
         batch.withColumn("_bucket", _bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(landing)
-        arrived = spark.read.parquet(landing)
+        arrived = spark.read.schema(_with_bucket(SCHEMAS["store_changes"])).parquet(landing)
         apply_landed_keys(spark, work, table_root, epoch, arrived)
 
     stream = read_table_stream(spark, root, "store_changes", source_dir, files_per_trigger)
