@@ -35,9 +35,13 @@ def test_dense_top_n_keeps_ties(spark):
     assert got == [("a", 1), ("b", 1), ("c", 2), ("d", 3)]
 
 
-def test_sequence_within_matches_row_number(spark):
+@pytest.mark.parametrize("limit", [2_000_000, 5])
+def test_sequence_within_matches_row_number(spark, monkeypatch, limit):
+    monkeypatch.setattr(ranking, "SLICE_LIMIT", limit)
+    monkeypatch.setattr(ranking, "ROWS_PER_PIECE", 4)
     import datetime as dt
     rows = [("hot", i, dt.date(2024, 1, 1 + i % 5) if i % 7 else None) for i in range(60)]
+    rows += [("hot", 1000 + i % 9, dt.date(2024, 3, 1)) for i in range(40)]   # one busy day, repeated ties
     rows += [("cold", 3, dt.date(2024, 2, 1)), ("cold", 3, dt.date(2024, 2, 1)), ("cold", 1, None)]
     df = spark.createDataFrame(rows, "c string, r long, d date")
     got = ranking.sequence_within(df, "c", "d", "r").select("c", "r", "d", "seq")

@@ -91,6 +91,13 @@ def dense_top_n(df: DataFrame, value: str, n: int, out: str = "dense_rank") -> D
     return df.join(F.broadcast(ranked), value, "inner")
 
 
+# A (key, date) slice larger than this is split further by ranges of the
+# tie column before numbering.
+SLICE_LIMIT = 2_000_000
+# Rows aimed at per piece when a large slice is split.
+ROWS_PER_PIECE = 500_000
+
+
 def sequence_within(df: DataFrame, key: str, date_col: str, tie_col: str,
                     out: str = "seq") -> DataFrame:
     """Number each key's rows 1, 2, ... by ``date_col`` (NULL first) then
@@ -98,15 +105,41 @@ def sequence_within(df: DataFrame, key: str, date_col: str, tie_col: str,
 
     Rows are numbered within (key, date) slices, which a shuffle spreads
     over many tasks, and each slice is offset by the number of the key's
-    rows on earlier dates (a small per-key running sum over dates).
+    rows in earlier slices (a small per-key running sum). A slice larger
+    than ``SLICE_LIMIT`` rows (one key holding a great many rows on one
+    day) is first cut into pieces at approximate quantiles of ``tie_col``;
+    equal tie values stay in one piece, so the order is kept.
     """
     d_null = F.when(F.col(date_col).isNull(), 0).otherwise(1)
     keyed = df.withColumns({"_dn": d_null, "_dv": F.coalesce(F.col(date_col), F.lit("1970-01-01").cast("date"))})
-    slices = keyed.groupBy(key, "_dn", "_dv").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(key).orderBy("_dn", "_dv").rowsBetween(Window.unboundedPreceding, -1)
+    slice_cols = [key, "_dn", "_dv"]
+    slices = keyed.groupBy(*slice_cols).agg(F.count(F.lit(1)).alias("_n"))
+    biggest = slices.agg(F.max("_n").alias("m")).first()["m"] or 0
+    if biggest > SLICE_LIMIT:
+        keyed = _split_large_slices(keyed, slices, slice_cols, tie_col, int(biggest))
+        slice_cols = slice_cols + ["_piece"]
+        slices = keyed.groupBy(*slice_cols).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(key).orderBy(*slice_cols[1:]).rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    joined = keyed.join(offsets, [key, "_dn", "_dv"], "inner")
-    wn = Window.partitionBy(key, "_dn", "_dv").orderBy(tie_col)
+    joined = keyed.join(offsets, slice_cols, "inner")
+    wn = Window.partitionBy(*slice_cols).orderBy(tie_col)
     return (joined.withColumn(out, (F.col("_off") + F.row_number().over(wn)).cast("int"))
-            .drop("_dn", "_dv", "_off"))
-
+            .drop("_dn", "_dv", "_off", "_piece"))
+
+
+def _split_large_slices(keyed: DataFrame, slices: DataFrame, slice_cols: list[str], tie_col: str,
+                        biggest: int) -> DataFrame:
+    """Add ``_piece``: 0 for rows of ordinary slices; for rows of a slice over
+    ``SLICE_LIMIT``, how many of that slice's tie-column cut points lie below
+    the row's tie value. Large slices are few (at most rows / SLICE_LIMIT),
+    so their cut points are a small broadcast."""
+    pieces = max(2, min(MAX_BUCKETS, -(-biggest // ROWS_PER_PIECE)))
+    probs = [i / pieces for i in range(1, pieces)]
+    large = slices.filter(F.col("_n") > SLICE_LIMIT).select(*slice_cols)
+    rows = keyed.join(F.broadcast(large), slice_cols, "left_semi")
+    cuts = rows.groupBy(*slice_cols).agg(
+        F.percentile_approx(F.col(tie_col).cast("double"), probs, 10_000).alias("_cuts"))
+    tie = F.col(tie_col).cast("double")
+    piece = F.size(F.filter(F.col("_cuts"), lambda c: c < tie))
+    return (keyed.join(F.broadcast(cuts), slice_cols, "left")
+            .withColumn("_piece", F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(piece)).drop("_cuts"))
