@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import exact_sum, round_half_away
 from tillroll.plans.ingest import judge_purchases
 from tillroll.sources.schemas import SCHEMAS
-from tillroll.streaming.sources import read_table_stream, use_rocksdb_state
+from tillroll.streaming.sources import read_table_stream, shuffle_partitions, use_rocksdb_state
 from tillroll.workspace import new_work_dir
 
 
+# The daily revenue state holds one row per (day, category), a set bounded by
+# the calendar, so a few state partitions serve any volume of purchases.
+DAILY_STATE_PARTITIONS = 16
+
+
 def stream_purchase_dedup(spark: SparkSession, root: str, work: str | None = None,
                           source_dir: str | None = None) -> DataFrame:
     """Drop re-sent transactions: the first row of each transaction id passes.
@@ -61,8 +66,9 @@ def stream_category_revenue(spark: SparkSession, root: str, work: str | None = N
             .write.mode("overwrite").parquet(f"{out}/epoch={epoch:09d}")
 
     stream = read_table_stream(spark, root, "purchases", source_dir)
-    query = (_daily_revenue(stream).writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    with shuffle_partitions(spark, DAILY_STATE_PARTITIONS):
+        query = (_daily_revenue(stream).writeStream.outputMode("complete").foreachBatch(publish)
+                 .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return latest_result(spark, out)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.schemas import SCHEMAS, table_path
@@ -41,3 +43,19 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     shared folder) instead of executor memory, so large state fits."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Start a streaming query with ``n`` shuffle (state) partitions.
+
+    A stateful query fixes its partition count in the checkpoint when it
+    first starts; the session's own setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
