@@ -45,3 +45,29 @@ def test_lookup_reads_only_needed_columns(spark, sf0001):
 @pytest.mark.parametrize("job", [store.order_sequence, store.customer_max_lines])
 def test_line_level_work_never_in_one_partition(spark, sf0001, job):
     assert "SinglePartition" not in _plan(job(spark, sf0001))
+
+
+def test_year_filter_skips_row_groups(spark, tmp_path):
+    """The year filter, written as a date range, lets the Parquet reader skip
+    row groups whose date statistics lie outside the year."""
+    import datetime as dt
+    import os
+
+    from tillroll.sources.schemas import SCHEMAS
+
+    start = dt.date(2021, 1, 1)
+    rows = [(i, "F", "L", None, "C", "S", start + dt.timedelta(days=i // 40), None) for i in range(60_000)]
+    root = str(tmp_path)
+    (spark.createDataFrame(rows, SCHEMAS["web_customers"]).coalesce(1).sortWithinPartitions("join_date")
+     .write.option("parquet.block.size", 64 * 1024).parquet(os.path.join(root, "web_customers.parquet")))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = shop.filter_join_year(spark, root, 2022)
+        got = len(df.collect())
+        plan = df._jdf.queryExecution().executedPlan()
+        leaves = plan.collectLeaves()
+        scanned = sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert got == 365 * 40
+    assert got <= scanned < 60_000 / 2
