@@ -49,12 +49,11 @@ FROM {_DISTINCT_LINES} GROUP BY customer_ref
 def customer_totals(spark: SparkSession, root: str) -> DataFrame:
     """Total sales per customer (copies collapsed, rounded to cents) with the
     name from the customer's line with the smallest row id."""
-    lines = _lines(spark, root)
-    distinct = lines.dropDuplicates()
-    named = cleaning.first_by(distinct, ["customer_ref"], ["row_id"], ["row_id", "customer_name"])
-    totals = distinct.groupBy("customer_ref").agg(exact_sum("sales").alias("_t"))
-    return (totals.join(named, "customer_ref")
-            .select("customer_ref", "customer_name", round_half_away(F.col("_t")).alias("total_sales")))
+    distinct = _lines(spark, root).dropDuplicates()
+    first_line = F.min(F.struct("row_id", "customer_name")).alias("_first")
+    totals = distinct.groupBy("customer_ref").agg(exact_sum("sales").alias("_t"), first_line)
+    return totals.select("customer_ref", F.col("_first.customer_name").alias("customer_name"),
+                         round_half_away(F.col("_t")).alias("total_sales"))
 
 
 CUSTOMER_TOTALS_SQL = f"""
