@@ -272,15 +272,22 @@ def run_incremental_load(spark: SparkSession, root: str, work: str | None = None
     def count(df: DataFrame):
         return df.agg(F.count(F.lit(1))).scalar()
 
+    # Row counts of the three versions, as recorded in the load history.
+    recorded = versions.load_history(spark, table_root).select(
+        F.max(F.when(F.col("version") == 0, F.col("row_count"))).alias("loaded_rows"),
+        F.max(F.when(F.col("version") == 1, F.col("row_count"))).alias("cleaned_rows"),
+        F.max(F.when(F.col("version") == 2, F.col("row_count"))).alias("final_rows"))
+    rec = recorded.select(F.struct(*recorded.columns)).scalar()
     upd = changes.updated_keys(cleaned, batch, [KEY])
     delta = changes.merge_measure_delta(cleaned, batch, final, [KEY], "profit")
     d = delta.select(F.struct(*delta.columns)).scalar()
+    repeats = final.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)))
     summary = spark.range(1).select(
-        count(holdout).alias("holdout_rows"), count(loaded).alias("loaded_rows"),
-        count(cleaned).alias("cleaned_rows"), count(upd).alias("updates"),
+        count(holdout).alias("holdout_rows"), rec.getField("loaded_rows").alias("loaded_rows"),
+        rec.getField("cleaned_rows").alias("cleaned_rows"), count(upd).alias("updates"),
         count(batch.join(cleaned.select(KEY), KEY, "left_anti")).alias("inserts"),
-        count(final).alias("final_rows"),
-        (count(final) - count(final.groupBy(KEY).agg(F.lit(1)))).alias("duplicate_keys"),
+        rec.getField("final_rows").alias("final_rows"),
+        repeats.scalar().cast("long").alias("duplicate_keys"),
         d.getField("profit_before").alias("profit_before"), d.getField("profit_after").alias("profit_after"))
     return summary, table_root
 
