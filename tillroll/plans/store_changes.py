@@ -33,11 +33,12 @@ BATCH = "batch_no"
 
 @dataclass
 class StoreMerge:
-    """The tables of one upsert run, each read back from where it was written."""
-    before: DataFrame      # target after removing whole-row copies (version 0)
+    """The tables of one upsert run. ``before`` is the target as read (whole-row
+    copies removed); the others are read back from where they were written."""
+    before: DataFrame      # target after removing whole-row copies
     judged: DataFrame      # change rows after resend removal, with ``reason``
     source: DataFrame      # one accepted row per changed key (the last batch's)
-    after: DataFrame       # the merged table (version 1)
+    after: DataFrame       # the merged table (the recorded version)
     table_root: str
     version: int
 
@@ -50,15 +51,15 @@ def judge_store_changes(changes_df: DataFrame) -> DataFrame:
 def run_store_merge(spark: SparkSession, root: str, work: str | None = None) -> StoreMerge:
     """Upsert all change batches into the store lines, writing every step.
 
-    Layout under ``work``: ``store_lines/`` (versioned table with history),
-    ``changes_judged/`` (every change row with its verdict), ``quarantine/``
-    (rejected rows with a reason) and ``changes_latest/`` (merge source).
+    Layout under ``work``: ``store_lines/`` (the merged table as a recorded
+    version, with its load history), ``changes_judged/`` (every change row
+    with its verdict), ``quarantine/`` (rejected rows with a reason) and
+    ``changes_latest/`` (merge source). The target itself is not copied: it
+    is read from the source table, so a merge writes the table once.
     """
     work = work or new_work_dir(spark, "store_merge")
     table_root = f"{work}/store_lines"
-    target = read_table(spark, root, "store_lines").dropDuplicates()
-    versions.snapshot_load(target, table_root, "WRITE", {"source": "store_lines", "copies": "removed"}, [KEY])
-    before = versions.read_version(spark, table_root, 0)
+    before = read_table(spark, root, "store_lines").dropDuplicates()
 
     judge_store_changes(read_table(spark, root, "store_changes")) \
         .write.mode("overwrite").parquet(f"{work}/changes_judged")
