@@ -215,3 +215,31 @@ def test_merge_refuses_bad_source(spark):
         changes.merge_upsert(target, spark.createDataFrame([(None, "b")], "k long, v string"), ["k"])
     with pytest.raises(ValueError):
         changes.merge_upsert(target, spark.createDataFrame([(2, 1)], "k long, v int"), ["k"])
+
+
+def test_change_operators_on_small_frames(spark):
+    # Made-up customer rows and emails for the test.
+    existing = spark.createDataFrame([(1, "a@x"), (2, "b@x")], "id long, email string")
+    batch = spark.createDataFrame([(3, "b@x"), (4, "c@x"), (5, None)], "id long, email string")
+    clash = [r.id for r in constraints.check_unique(batch, ["email"], existing=existing).collect()]
+    assert clash == [3]
+
+    reason = changes.first_failure([("negative", F.col("amount") < 0), ("missing", F.col("amount").isNull())])
+    target = spark.createDataFrame([(1, 10.0)], "id long, amount double")
+    rows = spark.createDataFrame([(2, 5.0), (3, -1.0), (4, None)], "id long, amount double")
+    table, judged = changes.insert_validated(target, rows, reason)
+    assert sorted(r.id for r in table.collect()) == [1, 2]
+    assert {r.id: r.reason for r in judged.collect()} == {2: None, 3: "negative", 4: "missing"}
+
+    stock = spark.createDataFrame([(201, 10), (208, 5), (300, 1)], "product_id long, stock_qty int")
+    sold = spark.createDataFrame([(201, 2), (201, -1), (999, 7)], "product_id long, quantity int")
+    after = {r.product_id: r.stock_qty for r in changes.update_by_delta(stock, sold, "product_id", "stock_qty",
+                                                                          "quantity").collect()}
+    assert after == {201: 9, 208: 5, 300: 1}
+    set_to = {r.product_id: r.stock_qty for r in changes.update_where(stock, F.col("product_id").isin(201, 208),
+                                                                        {"stock_qty": 50}).collect()}
+    assert set_to == {201: 50, 208: 50, 300: 1}
+
+    labelled = changes.classify_changes(stock, spark.createDataFrame([(201,), (202,), (None,)], "product_id long"),
+                                        ["product_id"])
+    assert sorted((r.product_id, r.change) for r in labelled.collect()) == [(201, "update"), (202, "insert")]
