@@ -50,3 +50,20 @@ CHANGE_CASES = [
 def test_checks_and_changes_match_reference_sql(spark, sf001, job, sql):
     ok, msg = compare(job(spark, sf001), sql, sf001)
     assert ok, msg
+
+
+def test_order_placement_appends_only_accepted_rows(spark, sf001, tmp_path):
+    out = str(tmp_path / "placed")
+    verdicts = shop_orders.place_order_requests(spark, sf001, out_dir=out)
+    accepted = verdicts.filter("accepted")
+    new_orders = spark.read.parquet(f"{out}/web_orders")
+    assert new_orders.count() == accepted.count()
+    assert new_orders.select("order_id").exceptAll(accepted.select("order_id")).count() == 0
+    from tillroll.sources.schemas import read_table
+    requests = read_table(spark, sf001, "order_requests").join(accepted.select("request_id"), "request_id")
+    n_items = requests.selectExpr("size(items) AS n").groupBy().sum("n").first()[0] or 0
+    assert spark.read.parquet(f"{out}/web_order_items").count() == n_items
+    stock = spark.read.parquet(f"{out}/web_products")
+    assert stock.count() == read_table(spark, sf001, "web_products").count()
+    rejected = spark.read.parquet(f"{out}/rejected_requests")
+    assert rejected.count() == verdicts.filter("NOT accepted").count()

@@ -78,13 +78,20 @@ def validate_order_headers(orders: DataFrame, customers: DataFrame, requests: Da
 
 def insert_validated(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Append the valid order requests' headers to the order table; report
-    each candidate as accepted or rejected with a reason."""
+    each candidate as accepted or rejected with a reason.
+
+    Only the accepted rows are written, appended to ``<out_dir>/web_orders``;
+    the order table is the base table plus what is appended there, so a
+    load costs the new rows, not a copy of the table.
+    """
     orders = read_table(spark, root, "web_orders")
     judged = validate_order_headers(orders, read_table(spark, root, "web_customers"),
                                     read_table(spark, root, "order_requests"))
-    table, verdicts = changes.insert_validated(orders, judged, F.col("reason"), ORDER_COLUMNS)
     target = out_dir or new_work_dir(spark, "insert_validated")
-    table.write.mode("overwrite").parquet(f"{target}/web_orders")
+    judged.select("request_id", *ORDER_COLUMNS, "reason").write.mode("overwrite").parquet(f"{target}/verdicts")
+    judged = spark.read.parquet(f"{target}/verdicts")
+    _, verdicts = changes.insert_validated(orders, judged, F.col("reason"), ORDER_COLUMNS)
+    verdicts.filter(F.col("accepted")).select(*ORDER_COLUMNS).write.mode("append").parquet(f"{target}/web_orders")
     return verdicts.select("request_id", "order_id", "accepted", "reason")
 
 
@@ -147,11 +154,16 @@ def judge_order_requests(requests: DataFrame, orders: DataFrame, products: DataF
 
 def place_order_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Place each request with its items and stock change together or not at
-    all. Writes the new order, item and product tables and the rejected
-    requests; returns one verdict row per request."""
+    all; returns one verdict row per request.
+
+    Accepted orders and their items are appended to ``<out_dir>/web_orders``
+    and ``<out_dir>/web_order_items`` (only the new rows are written; each
+    table is its base plus what is appended), the catalog with its new stock
+    goes to ``<out_dir>/web_products`` and the refused requests, with their
+    reasons, to ``<out_dir>/rejected_requests``.
+    """
     requests = read_table(spark, root, "order_requests")
     orders = read_table(spark, root, "web_orders")
-    items = read_table(spark, root, "web_order_items")
     products = read_table(spark, root, "web_products")
     customers = read_table(spark, root, "web_customers")
     verdicts = judge_order_requests(requests, orders, products, customers).select(
@@ -167,8 +179,8 @@ def place_order_requests(spark: SparkSession, root: str, out_dir: str | None = N
                  .select(F.col("it.item_id").alias("item_id"), "order_id",
                          F.col("it.product_id").alias("product_id"), F.col("it.quantity").alias("quantity"),
                          F.col("it.unit_price").alias("unit_price"), F.col("it.discount_pct").alias("discount_pct")))
-    orders.unionByName(new_orders).write.mode("overwrite").parquet(f"{target}/web_orders")
-    items.unionByName(new_items).write.mode("overwrite").parquet(f"{target}/web_order_items")
+    new_orders.write.mode("append").parquet(f"{target}/web_orders")
+    new_items.write.mode("append").parquet(f"{target}/web_order_items")
     restocked = changes.update_by_delta(products, new_items, "product_id", "stock_qty", "quantity", out_type="int")
     restocked.write.mode("overwrite").parquet(f"{target}/web_products")
     (requests.join(verdicts.filter(~F.col("accepted")).select("request_id", "reason"), "request_id")
