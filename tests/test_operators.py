@@ -1,8 +1,6 @@
 """Operator tests on small frames built here, with the awkward rows the
 tables may hold: NULLs, ties, copies, one key holding most rows."""
 
-import math
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -129,7 +127,8 @@ def test_constraint_checks(spark):
                                    "id long, email string")
     dup = sorted(r.id for r in constraints.check_unique(people, ["email"]).collect())
     assert dup == [1, 3]
-    pk = {(r.id, r.violation) for r in constraints.check_primary_key(people.unionAll(people.limit(1)), ["id"]).collect()}
+    repeated = people.unionAll(people.limit(1))
+    pk = {(r.id, r.violation) for r in constraints.check_primary_key(repeated, ["id"]).collect()}
     assert (None, "null") in pk
     prices = spark.createDataFrame([(1, -5.0), (2, None), (3, 3.0)], "id long, p double")
     assert [r.id for r in constraints.check_predicate(prices, F.col("p") >= 0).collect()] == [1]

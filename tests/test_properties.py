@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import changes, cleaning, ranking
 
-ROWS = st.lists(st.tuples(st.integers(0, 6), st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 3))),
-                min_size=0, max_size=30)
+ROW = st.tuples(st.integers(0, 6), st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 3)))
+ROWS = st.lists(ROW, min_size=0, max_size=30)
 SCHEMA = "k long, s string, v long"
 
 
@@ -19,9 +19,9 @@ SCHEMA = "k long, s string, v long"
 def test_dedup_is_idempotent_and_partition_free(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
     once = cleaning.dedup_rows(df)
-    assert sorted(map(tuple, cleaning.dedup_rows(once).collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
-    assert sorted(map(tuple, cleaning.dedup_rows(df.repartition(3)).collect()), key=repr) == \
-        sorted(map(tuple, once.collect()), key=repr)
+    expected = sorted(map(tuple, once.collect()), key=repr)
+    assert sorted(map(tuple, cleaning.dedup_rows(once).collect()), key=repr) == expected
+    assert sorted(map(tuple, cleaning.dedup_rows(df.repartition(3)).collect()), key=repr) == expected
     assert once.count() == len(set(rows))
 
 

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import compare, duck
 from tillroll.plans import purchases as p

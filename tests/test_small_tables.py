@@ -15,6 +15,7 @@ from tillroll.streaming import store_changes as stream_store
 T0 = dt.datetime(2024, 5, 1, 10, 0, 0)
 
 
+# Made-up sales lines, customers and purchases for the tests.
 def _line(row_id, customer="AB-1", sales=10.0, discount=0.1, profit=1.0, name="Ann  Lee", date="1/5/2023"):
     return (row_id, f"US-2023-{row_id}", date, "1/9/2023", "Standard Class", customer, name, "Consumer",
             "United States", "Springfield", "Ohio", "01234", "East", "OFF-PA-1", "Office", "Paper",

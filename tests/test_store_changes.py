@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import compare
 from tillroll.plans import store_changes as sc

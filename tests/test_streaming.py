@@ -1,8 +1,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import compare
 from tillroll.plans import store_changes

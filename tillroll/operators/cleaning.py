@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 def nan_to_null(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Turn NaN into NULL in floating columns, so both count as missing."""
     floats = [c for c, t in df.dtypes if t in ("double", "float") and (cols is None or c in cols)]
-    return df.withColumns({c: F.when(F.isnan(F.col(c)), F.lit(None)).otherwise(F.col(c)) for c in floats}) if floats else df
+    if not floats:
+        return df
+    return df.withColumns({c: F.when(F.isnan(F.col(c)), F.lit(None)).otherwise(F.col(c)) for c in floats})
 
 
 def fill_nulls(df: DataFrame, values: dict, nan_too: bool = False) -> DataFrame:

@@ -7,7 +7,6 @@ with a missing discount in one copy).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.functions.derive import line_total, seeded_int_column
 from tillroll.operators import cleaning, filters

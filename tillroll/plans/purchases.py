@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.derive import apply_tax as _apply_tax
-from tillroll.functions.money import exact_sum, round_half_away
+from tillroll.functions.money import round_half_away
 from tillroll.operators import cleaning, filters, profiling, relational
 from tillroll.sources.schemas import SCHEMAS, read_table
 
