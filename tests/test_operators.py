@@ -242,3 +242,11 @@ def test_change_operators_on_small_frames(spark):
     labelled = changes.classify_changes(stock, spark.createDataFrame([(201,), (202,), (None,)], "product_id long"),
                                         ["product_id"])
     assert sorted((r.product_id, r.change) for r in labelled.collect()) == [(201, "update"), (202, "insert")]
+
+
+def test_filter_equals_exact_or_ignoring_case(spark):
+    from tillroll.operators import filters
+
+    df = spark.createDataFrame([(1, "Delivered"), (2, "delivered"), (3, "Delivered "), (4, None)], "id long, s string")
+    assert [r.id for r in filters.filter_equals(df, "s", "Delivered").collect()] == [1]
+    assert sorted(r.id for r in filters.filter_equals(df, "s", "Delivered", ignore_case=True).collect()) == [1, 2]

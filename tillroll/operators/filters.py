@@ -49,9 +49,16 @@ def rename_drop_columns(df: DataFrame, rename: dict[str, str] | None = None,
     return out.drop(*drop) if drop else out
 
 
-def filter_equals(df: DataFrame, col: str, value, select: list[str] | None = None) -> DataFrame:
-    """Rows whose ``col`` equals ``value`` exactly; the column need not be kept."""
-    return project(df.filter(_col(col) == F.lit(value)), select)
+def filter_equals(df: DataFrame, col: str, value, select: list[str] | None = None,
+                  ignore_case: bool = False) -> DataFrame:
+    """Rows whose ``col`` equals ``value``; the column need not be kept.
+
+    Text compares exactly by default. With ``ignore_case`` it compares under
+    the case-insensitive ``UTF8_LCASE`` collation, so 'delivered' matches
+    'Delivered' (trailing spaces still count).
+    """
+    c = F.collate(_col(col), "UTF8_LCASE") if ignore_case else _col(col)
+    return project(df.filter(c == F.lit(value)), select)
 
 
 def filter_greater(df: DataFrame, col: str, bound) -> DataFrame:
