@@ -243,11 +243,13 @@ def run_incremental_load(spark: SparkSession, root: str, work: str | None = None
     table_root = f"{work}/store_lines"
     lines = read_table(spark, root, "store_lines")
 
+    # The labels depend only on row contents and the seed, so the same split
+    # feeds both writes: the held-out rows (with their sample keys) and the
+    # loaded rows as version 0. Each row is written once.
     labelled = sampling.label_sample(lines, holdout_frac, HOLDOUT_SEED)
-    labelled.write.mode("overwrite").parquet(f"{work}/split")
-    split = spark.read.parquet(f"{work}/split")
-    holdout = split.filter(F.col("_chosen"))
-    versions.snapshot_load(split.filter(~F.col("_chosen")).select(*STORE_LINE_COLUMNS), table_root, "WRITE",
+    labelled.filter(F.col("_chosen")).write.mode("overwrite").parquet(f"{work}/holdout")
+    holdout = spark.read.parquet(f"{work}/holdout")
+    versions.snapshot_load(labelled.filter(~F.col("_chosen")).select(*STORE_LINE_COLUMNS), table_root, "WRITE",
                            {"holdout_frac": holdout_frac, "seed": HOLDOUT_SEED})
     loaded = versions.read_version(spark, table_root, 0)
 
