@@ -8,6 +8,7 @@ each one breaks, to a quarantine table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,12 +73,16 @@ def ingest_store_lines(spark: SparkSession, root: str, work: str | None = None)
     """Load the sales extract as a typed line table keyed by row id; write the
     rejected lines with their reason to ``quarantine``."""
     work = work or new_work_dir(spark, "ingest_store_lines")
-    judged = judge_store_lines(read_table(spark, root, "store_lines"))
-    judged.write.mode("overwrite").parquet(f"{work}/judged")
-    judged = spark.read.parquet(f"{work}/judged")
-    judged.filter(F.col("reason").isNotNull()).select(*STORE_LINE_COLUMNS, "reason") \
-        .write.mode("overwrite").parquet(f"{work}/quarantine")
-    typed_store_lines(judged).write.mode("overwrite").parquet(f"{work}/store_lines_typed")
+    # Both outputs come from the judged lines; keep them (memory, then local
+    # disk) for the two writes instead of judging twice or writing a copy.
+    # A lost executor's share is recomputed from lineage.
+    judged = judge_store_lines(read_table(spark, root, "store_lines")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        judged.filter(F.col("reason").isNotNull()).select(*STORE_LINE_COLUMNS, "reason") \
+            .write.mode("overwrite").parquet(f"{work}/quarantine")
+        typed_store_lines(judged).write.mode("overwrite").parquet(f"{work}/store_lines_typed")
+    finally:
+        judged.unpersist()
     return spark.read.parquet(f"{work}/store_lines_typed")
 
 
