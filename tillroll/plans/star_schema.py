@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,17 +40,25 @@ FACT_SCHEMA = T.StructType([
 ])
 
 
-def split_star(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def line_versions(lines: DataFrame) -> DataFrame:
+    """Distinct lines with ``_versions``, the number of distinct lines
+    sharing each row id."""
+    return cleaning.with_key_count(lines.dropDuplicates(), ["row_id"])
+
+
+def split_star(raw: DataFrame, versions: DataFrame | None = None
+               ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(customers, products, facts, rejected lines) from flat sales lines.
 
     Headers are normalised first (trimmed, lower case, spaces and hyphens
     to underscores), so a raw extract with headers like ``Row ID`` works.
+    ``versions`` may pass in :func:`line_versions` of the normalised lines
+    when the caller keeps it cached.
     """
     lines = filters.normalize_columns(raw, lower=True)
     customers = cleaning.extract_dimension(lines, "customer_ref", CUSTOMER_ATTRS, "row_id")
     products = cleaning.extract_dimension(lines, "product_ref", PRODUCT_ATTRS, "row_id")
-    distinct = lines.dropDuplicates()
-    versions = cleaning.with_key_count(distinct, ["row_id"])
+    versions = versions if versions is not None else line_versions(lines)
     facts = (versions.filter(F.col("_versions") == 1)
              .withColumns({"order_date": parse_date("order_date"), "ship_date": parse_date("ship_date")})
              .select(*[f.name for f in FACT_SCHEMA.fields]))
@@ -63,15 +72,22 @@ def build_star_schema(spark: SparkSession, root: str, work: str | None = None) -
     and return the row count of each written table."""
     work = work or new_work_dir(spark, "star_schema")
     suffix = uuid.uuid4().hex[:8]
-    customers, products, facts, rejected = split_star(read_table(spark, root, "store_lines"))
-    names = {}
-    for label, df, schema in (("customers", customers, CUSTOMER_SCHEMA), ("products", products, PRODUCT_SCHEMA),
-                              ("facts", facts, FACT_SCHEMA)):
-        name = f"star_{label}_{suffix}"
-        catalog.table_create(spark, name, schema, f"{work}/{label}")
-        catalog.insert_select(df, name)
-        names[label] = name
-    rejected.write.mode("overwrite").parquet(f"{work}/rejected_lines")
+    raw = read_table(spark, root, "store_lines")
+    # Facts and rejected lines both come from the distinct lines and their
+    # version counts; keep those cached for the two writes.
+    versions = line_versions(filters.normalize_columns(raw, lower=True)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        customers, products, facts, rejected = split_star(raw, versions)
+        names = {}
+        for label, df, schema in (("customers", customers, CUSTOMER_SCHEMA), ("products", products, PRODUCT_SCHEMA),
+                                  ("facts", facts, FACT_SCHEMA)):
+            name = f"star_{label}_{suffix}"
+            catalog.table_create(spark, name, schema, f"{work}/{label}")
+            catalog.insert_select(df, name)
+            names[label] = name
+        rejected.write.mode("overwrite").parquet(f"{work}/rejected_lines")
+    finally:
+        versions.unpersist()
     counts = profiling.table_row_counts({label: spark.table(name) for label, name in names.items()})
     return counts.select(F.explode(F.array(*[
         F.struct(F.lit(label).alias("table_name"), F.col(label).cast("long").alias("row_count"))
