@@ -139,3 +139,25 @@ def test_change_stream_equals_batch_upsert_and_model(spark, tables):
     rec = store_changes.merge_reconcile(spark, root).first()
     assert rec.rejected_rows == 3 and rec.inserted_keys == 1 and rec.updated_keys == 2
     assert rec.rows_after == rec.expected_rows
+
+
+def test_batches_merged_one_by_one_equal_all_at_once(spark, tables, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tillroll.sources import versions
+    from tillroll.sources.schemas import read_table
+
+    root = tables[0]
+    table_root = str(tmp_path / "store_lines")
+    versions.snapshot_load(read_table(spark, root, "store_lines").dropDuplicates(), table_root, "WRITE")
+    feed = read_table(spark, root, "store_changes")
+    for b in sorted(r.batch_no for r in feed.select("batch_no").distinct().collect()):
+        store_changes.merge_changes_into(spark, table_root, feed.filter(F.col("batch_no") == b))
+    one_by_one = versions.read_version(spark, table_root)
+    together = store_changes.apply_store_changes(spark, root)
+    assert one_by_one.exceptAll(together).count() == 0 and together.exceptAll(one_by_one).count() == 0
+    last = versions.latest_version(spark, table_root)
+    store_changes.merge_changes_into(spark, table_root, feed.filter(F.col("batch_no") == 5))
+    again = versions.read_version(spark, table_root)
+    assert versions.latest_version(spark, table_root) == last + 1
+    assert again.exceptAll(one_by_one).count() == 0 and one_by_one.exceptAll(again).count() == 0

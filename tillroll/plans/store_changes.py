@@ -79,6 +79,26 @@ def run_store_merge(spark: SparkSession, root: str, work: str | None = None) ->
     return StoreMerge(before, judged, source, after, table_root, version)
 
 
+def merge_changes_into(spark: SparkSession, table_root: str, changes_df: DataFrame,
+                       work: str | None = None) -> int:
+    """Upsert a change batch into the newest version of a versioned store
+    line table and record the result as the next version; returns it.
+
+    The same rules as :func:`apply_store_changes` apply; rejected rows go to
+    ``<work>/quarantine``. Applying the same batch again changes nothing,
+    and applying batches one after another in batch order gives the same
+    table as applying them together.
+    """
+    work = work or new_work_dir(spark, "store_merge_into")
+    target = versions.read_version(spark, table_root).select(*STORE_LINE_COLUMNS)
+    judge_store_changes(changes_df).write.mode("overwrite").parquet(f"{work}/changes_judged")
+    judged = spark.read.parquet(f"{work}/changes_judged")
+    judged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{work}/quarantine")
+    source = changes.latest_changes(judged.filter(F.col("reason").isNull()), KEY, BATCH, STORE_LINE_COLUMNS)
+    merged = changes.merge_upsert(target, source, [KEY], validate=False)
+    return versions.snapshot_load(merged, table_root, "MERGE", {"work": work}, [KEY])
+
+
 def apply_store_changes(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The store lines after upserting every accepted change, batch by batch."""
     return run_store_merge(spark, root, work).after.select(*STORE_LINE_COLUMNS)
