@@ -71,3 +71,16 @@ def test_year_filter_skips_row_groups(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert got == 365 * 40
     assert got <= scanned < 60_000 / 2
+
+
+@pytest.mark.parametrize("job,partial", [
+    (purchases.dedup_by_key, "partial_min("),
+    (store.extract_customer_dimension, "partial_min("),
+    (store.customer_totals, "partial_sum("),
+    (store.single_order_customers, "partial_min("),
+    (store.order_sequence, "partial_count("),
+])
+def test_per_key_work_is_combined_before_the_shuffle(spark, sf0001, job, partial):
+    """A key holding a large share of rows is combined on each task before
+    the shuffle (partial aggregation), not sent whole to one task."""
+    assert partial in _plan(job(spark, sf0001))
