@@ -12,3 +12,13 @@ def test_cli_runs_a_job_and_writes_parquet(spark, sf0001, tmp_path):
 def test_cli_rejects_unknown_job():
     with pytest.raises(SystemExit):
         cli.find_job("no_such_job")
+
+
+def test_cli_offers_jobs_not_helpers():
+    assert cli.find_job("apply_store_changes")
+    with pytest.raises(SystemExit):
+        cli.find_job("merge_changes_into")
+    with pytest.raises(SystemExit):
+        cli.find_job("judge_store_lines")
+    with pytest.raises(SystemExit):
+        cli.find_job("run_store_merge")

@@ -12,9 +12,10 @@ name a shared folder for jobs that write intermediate tables). Without
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import (catalog, extract, ingest, purchases, shop, shop_checks, shop_orders, star_schema,
                             store, store_changes)
@@ -26,10 +27,23 @@ JOB_MODULES = (shop, shop_checks, shop_orders, purchases, store, ingest, star_sc
                store_changes, stream_purchases, stream_store)
 
 
+def _is_job(func) -> bool:
+    """A job takes (spark, root), gives every other parameter a default and
+    returns a DataFrame."""
+    sig = inspect.signature(func)
+    params = list(sig.parameters.values())
+    if len(params) < 2 or [p.name for p in params[:2]] != ["spark", "root"]:
+        return False
+    if sig.return_annotation not in ("DataFrame", DataFrame):
+        return False
+    return all(p.default is not inspect.Parameter.empty for p in params[2:])
+
+
 def find_job(name: str):
     for module in JOB_MODULES:
         job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_") and getattr(job, "__module__", "") == module.__name__:
+        if (callable(job) and not name.startswith("_") and getattr(job, "__module__", "") == module.__name__
+                and _is_job(job)):
             return job
     raise SystemExit(f"unknown job {name!r}")
 
