@@ -76,3 +76,17 @@ def test_exact_sample_is_a_sub_multiset_of_exact_size(spark, rows, frac, tiny_re
     assert not Counter(sample) - Counter(rows)
     assert Counter((r.k, r.s) for r in split) == Counter(rows)
     assert sum(r.split == "holdout" for r in split) == len(sample)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.decimals(min_value=-10_000, max_value=10_000, places=4, allow_nan=False, allow_infinity=False),
+                min_size=1, max_size=60))
+def test_exact_sums_do_not_depend_on_partitioning(spark, amounts):
+    from decimal import Decimal
+
+    from tillroll.functions.money import exact_sum
+
+    df = spark.createDataFrame([(float(a),) for a in amounts], "v double")
+    one = df.repartition(1).agg(exact_sum("v").alias("s")).first().s
+    many = df.repartition(7).agg(exact_sum("v").alias("s")).first().s
+    assert one == many == sum((Decimal(str(float(a))) for a in amounts), Decimal(0))
