@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.keyfilter import key_bitmap, may_match
 from tillroll.llm.words import BETWEEN_SPACES, WordReader, mix
 from tillroll.workspace import materialize
 
@@ -87,51 +88,64 @@ def _index(k: int, percent: int, levels):
         reader = WordReader(BETWEEN_SPACES)
         for batch in batches:
             for words in reader.read(batch.column(1)):
-                h, text, sizes, ids = _sets(words, k)
+                h, text, sizes, _ = _sets(words, k)
+                ids = batch.column(0).slice(words.first, len(sizes))
                 order = np.lexsort((levels.value[_slot(h)], text))  # stable: ties stay in hash order
                 h, n = h[order], sizes[text]
                 place = np.arange(len(h)) - (np.cumsum(sizes) - sizes)[text]
                 kept = place <= n - (percent * n + 99) // 100
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(h[kept].view(np.int64)), pa.array(ids[text[kept]]), pa.array(n[kept].astype(np.int32)),
-                     pa.array((n - place)[kept].astype(np.int32))], ["shingle", "set_id", "n", "reach"])
+                    [pa.array(h[kept].view(np.int64)), ids.take(pa.array(text[kept])), pa.array(n[kept].astype(np.int32)),
+                     pa.array((n - place)[kept].astype(np.int32))], ["shingle", "id", "n", "reach"])
     return run
 
 
-def _members(k: int):
+def _members(k: int, needed):
+    """The sets of texts whose ids may be among those needed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(BETWEEN_SPACES)
         for batch in batches:
+            key = batch.column(2).to_numpy().view(np.uint64)
+            batch = batch.filter(pa.array(may_match(needed.value, key)))
             for words in reader.read(batch.column(1)):
-                h, _, sizes, ids = _sets(words, k)
+                h, _, sizes, _ = _sets(words, k)
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.ListArray.from_arrays(pa.array(offsets), pa.array(h.view(np.int64)))],
-                    ["set_id", "members"])
+                    [batch.column(0).slice(words.first, len(sizes)),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(h.view(np.int64)))], ["id", "members"])
     return run
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, firsts: DataFrame, k: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets are as similar as asked."""
     pairs = materialize(pairs, "similar-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    rows = materialize(firsts.join(needed, "set_id").select(F.col("first_id").alias("needed_id")), "similar-needed")
-    sets = texts.join(rows, texts["id"] == rows["needed_id"], "left_semi").mapInArrow(
-        _members(k), "set_id long, members array<long>")
-    sets = materialize(sets, "similar-sets")
-    left, right = (sets.select(F.col("set_id").alias(x), F.col("members").alias(f"m{x}")) for x in "ab")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    needed = texts.sparkSession.sparkContext.broadcast(key_bitmap(ids.select(F.xxhash64("id").alias("key")), "key"))
+    sets = materialize(texts.withColumn("key", F.xxhash64("id")).mapInArrow(
+        _members(k, needed), "id long, members array<long>").join(ids, "id", "left_semi"), "similar-sets")
+    left, right = (sets.select(F.col("id").alias(x), F.col("members").alias(f"m{x}")) for x in "ab")
     both = pairs.join(left, "a").join(right, "b").select(
         "a", "b", F.size(F.array_intersect("ma", "mb")).alias("shared"), (F.size("ma") + F.size("mb")).alias("sum"))
     return materialize(both.filter(f"100 * shared >= {percent} * (sum - shared)").select("a", "b").distinct(),
                        "similar-links")
 
 
+def _still_possible(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose overlap can still be large enough, given all indexed shingles
+    that they share: those, and what follows the last of them in both sets."""
+    one = lists.select("shingle", F.col("id").alias("a"), F.col("n").alias("an"), F.col("reach").alias("areach"))
+    other = lists.select("shingle", F.col("id").alias("b"), F.col("n").alias("bn"), F.col("reach").alias("breach"))
+    shared = pairs.join(one, "a").join(other, ["b", "shingle"]).groupBy("a", "b", "an", "bn").agg(
+        (F.count("*") - 1 + F.least(F.min("areach"), F.min("breach"))).alias("most"))
+    return shared.filter(f"{100 + percent} * most >= {percent} * (an + bn)").select("a", "b").distinct()
+
+
 def _open_pairs(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets from different groups that may still be linked."""
-    at = F.coalesce("component", "set_id").alias("grp")
+    at = F.coalesce("component", "id").alias("grp")
     step = F.floor(F.log(F.col("n")) / float(np.log(100 / percent))).alias("step")
-    entries = materialize(lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                          .select("shingle", at, step, "set_id", "n", "reach"), "similar-entries")
+    entries = materialize(lists.join(groups.withColumnRenamed("node", "id"), "id", "left")
+                          .select("shingle", at, step, "id", "n", "reach"), "similar-entries")
 
     def enough(n1, reach1, n2, reach2) -> str:
         return f"{100 + percent} * least({reach1}, {reach2}) >= {percent} * ({n1} + {n2})"
@@ -142,10 +156,10 @@ def _open_pairs(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
                                   + enough("x.n", "x.reach", "y.n", "y.reach"))
     ).selectExpr("x.shingle", "x.grp as grp", "x.step as step", "y.grp as other_grp", "y.step as other_step")
     first = open_blocks.join(entries, ["shingle", "grp", "step"]).selectExpr(
-        "shingle", "other_grp as grp", "other_step as step", "set_id as a", "n as an", "reach as areach")
+        "shingle", "other_grp as grp", "other_step as step", "id as a", "n as an", "reach as areach")
     return first.join(entries, ["shingle", "grp", "step"]).filter(
         F.expr(enough("an", "areach", "n", "reach") + f" and 100 * least(an, n) >= {percent} * greatest(an, n)")
-    ).selectExpr("least(a, set_id) as a", "greatest(a, set_id) as b").distinct()
+    ).selectExpr("least(a, id) as a", "greatest(a, id) as b").distinct()
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -155,8 +169,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Words are what stands between white space, with A-Z lower-cased. A text of
     fewer than ``shingle`` words has its whole sequence as its only shingle; a
     null or blank text has none and is linked with nothing. ``component_id`` is
-    the smallest id in the row's group. Repeated rows are all returned; a row
-    whose id is null has a null ``component_id``. Other columns are ignored.
+    the smallest id in the row's group. Repeated rows are all returned, and
+    texts that share an id count as linked; a row whose id is null has a null
+    ``component_id``. Other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -172,23 +187,22 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                          "similar-copies")
     single = texts.filter("id is not null")
     single = single.join(copies, single["id"] == copies["copy_id"], "left_anti")
-    index = materialize(single.mapInArrow(_index(shingle, percent, levels),
-                                          "shingle long, set_id long, n int, reach int"), "similar-index")
-    shared = index.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    index = materialize(single.mapInArrow(_index(shingle, percent, levels), "shingle long, id long, n int, reach int"),
+                        "similar-index")
+    shared = index.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     lists = materialize(index.join(shared.filter("low <> high"), "shingle"), "similar-lists")
 
-    probes = lists.selectExpr("explode(array(low, high)) as other", "set_id").filter("other <> set_id").selectExpr(
-        "least(other, set_id) as a", "greatest(other, set_id) as b").distinct()
-    links = _linked(probes, texts, firsts, shingle, percent)
+    probes = lists.selectExpr("explode(array(low, high)) as other", "id").filter("other <> id").selectExpr(
+        "least(other, id) as a", "greatest(other, id) as b").distinct()
+    links = _linked(_still_possible(probes, lists, percent), texts, shingle, percent)
     groups = materialize(connected_components(links), "similar-groups")
-    more = _linked(_open_pairs(lists.select("shingle", "set_id", "n", "reach"), groups, percent),
-                   texts, firsts, shingle, percent)
+    rest = materialize(_open_pairs(lists, groups, percent), "similar-open")
+    more = _linked(_still_possible(rest, lists, percent), texts, shingle, percent)
     groups = connected_components(links.union(more))
 
-    grouped = firsts.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", "first_id", F.coalesce("component", "set_id").alias("component"))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("smallest"))
-    labels = materialize(grouped.join(smallest, "component").select("set_id", "smallest"), "similar-labels")
+    labels = firsts.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
+        "set_id", F.coalesce("component", "first_id").alias("smallest"))
+    labels = materialize(labels, "similar-labels")
     return rows.join(labels, "set_id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNull(), None).when(F.col("n") == 0, F.col("id")).otherwise(F.col("smallest"))
