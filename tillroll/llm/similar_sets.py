@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.components import connected_components
 from tillroll.llm.keyfilter import key_bitmap, may_match
 from tillroll.llm.words import BETWEEN_SPACES, WordReader, mix
+from tillroll.llm.scratch import temporary_table
 from tillroll.workspace import materialize
 
 COUNT_BITS = 19
@@ -140,6 +141,25 @@ def _still_possible(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFra
     return shared.filter(f"{100 + percent} * most >= {percent} * (an + bn)").select("a", "b").distinct()
 
 
+def _enough(n1: str, reach1: str, n2: str, reach2: str, percent: int) -> str:
+    """Whether sets of these sizes can be linked if their first shared shingle
+    leaves them this many shingles each, itself included."""
+    return f"{100 + percent} * least({reach1}, {reach2}) >= {percent} * ({n1} + {n2})"
+
+
+def _probes(lists: DataFrame, percent: int) -> DataFrame:
+    """Each list's members paired with its first and last one, where their
+    positions allow a link. Pairs missed here are found in ``_open_pairs``."""
+    ends = lists.groupBy("shingle").agg(*[
+        pick(column, "id").alias(f"{end}_{column}") for end, pick in (("low", F.min_by), ("high", F.max_by))
+        for column in ("id", "n", "reach")])
+    return lists.join(ends, "shingle").selectExpr("id", "n", "reach", """inline(array(
+        named_struct('other', low_id, 'm', low_n, 'left', low_reach),
+        named_struct('other', high_id, 'm', high_n, 'left', high_reach)))""").filter(
+        f"id <> other and 100 * least(n, m) >= {percent} * greatest(n, m) and " + _enough("n", "reach", "m", "left", percent)
+    ).selectExpr("least(id, other) as a", "greatest(id, other) as b").distinct()
+
+
 def _open_pairs(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets from different groups that may still be linked."""
     at = F.coalesce("component", "id").alias("grp")
@@ -147,18 +167,15 @@ def _open_pairs(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     entries = materialize(lists.join(groups.withColumnRenamed("node", "id"), "id", "left")
                           .select("shingle", at, step, "id", "n", "reach"), "similar-entries")
 
-    def enough(n1, reach1, n2, reach2) -> str:
-        return f"{100 + percent} * least({reach1}, {reach2}) >= {percent} * ({n1} + {n2})"
-
     blocks = entries.groupBy("shingle", "grp", "step").agg(F.min("n").alias("n"), F.max("reach").alias("reach"))
     open_blocks = blocks.alias("x").join(
         blocks.alias("y"), F.expr("x.shingle = y.shingle and x.grp < y.grp and abs(x.step - y.step) <= 1 and "
-                                  + enough("x.n", "x.reach", "y.n", "y.reach"))
+                                  + _enough("x.n", "x.reach", "y.n", "y.reach", percent))
     ).selectExpr("x.shingle", "x.grp as grp", "x.step as step", "y.grp as other_grp", "y.step as other_step")
     first = open_blocks.join(entries, ["shingle", "grp", "step"]).selectExpr(
         "shingle", "other_grp as grp", "other_step as step", "id as a", "n as an", "reach as areach")
     return first.join(entries, ["shingle", "grp", "step"]).filter(
-        F.expr(enough("an", "areach", "n", "reach") + f" and 100 * least(an, n) >= {percent} * greatest(an, n)")
+        F.expr(_enough("an", "areach", "n", "reach", percent) + f" and 100 * least(an, n) >= {percent} * greatest(an, n)")
     ).selectExpr("least(a, id) as a", "greatest(a, id) as b").distinct()
 
 
@@ -187,13 +204,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                          "similar-copies")
     single = texts.filter("id is not null")
     single = single.join(copies, single["id"] == copies["copy_id"], "left_anti")
-    index = materialize(single.mapInArrow(_index(shingle, percent, levels), "shingle long, id long, n int, reach int"),
-                        "similar-index")
-    shared = index.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    lists = materialize(index.join(shared.filter("low <> high"), "shingle"), "similar-lists")
+    rarest = single.mapInArrow(_index(shingle, percent, levels), "shingle long, id long, n int, reach int")
+    with temporary_table(rarest, "similar-index") as index:
+        shared = index.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+        lists = materialize(index.join(shared.filter("low <> high").select("shingle"), "shingle"), "similar-lists")
 
-    probes = lists.selectExpr("explode(array(low, high)) as other", "id").filter("other <> id").selectExpr(
-        "least(other, id) as a", "greatest(other, id) as b").distinct()
+    probes = materialize(_probes(lists, percent), "similar-probes")
     links = _linked(_still_possible(probes, lists, percent), texts, shingle, percent)
     groups = materialize(connected_components(links), "similar-groups")
     rest = materialize(_open_pairs(lists, groups, percent), "similar-open")
