@@ -26,10 +26,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillroll.llm.words import BETWEEN_SPACES, WordReader
 
 # Pieces whose ids a task remembers; older ones are forgotten and looked up anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 # Larger slices than usual: fewer look-ups for the same pieces.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 _PLAIN = np.zeros(256, dtype=bool)
 _PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
