@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import jobs
 from tillroll.llm.boilerplate_lines import drop_boilerplate_lines
 from tillroll.llm.contamination import find_contamination
+from tillroll.llm.id_sets import rows_in, rows_not_in
 from tillroll.llm.language_quality import rate_documents
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.similar_sets import similar_groups
@@ -42,16 +43,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ids = groups.filter("doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(
         F.bool_or(F.col("doc_id") != F.col("component_id")).alias("copy"), (F.count("*") > 1).alias("repeated"))
     ids = materialize(ids.filter("copy or repeated"), "pipeline-duplicates")
-    others = docs.join(ids, docs["doc_id"] == ids["id"], "left_anti")
-    repeated = ids.filter("not copy")
-    return others.union(docs.join(repeated, docs["doc_id"] == repeated["id"], "left_semi").dropDuplicates(["doc_id"]))
+    others = rows_not_in(docs, "doc_id", ids.select("id"))
+    repeated = rows_in(docs, "doc_id", ids.filter("not copy").select("id"))
+    return others.union(repeated.dropDuplicates(["doc_id"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that contain a benchmark item."""
     found = find_contamination(docs, jobs.read_table(spark, sf_dir, "benchmark"))
-    found = materialize(found.select(F.col("doc_id").alias("found_id")).distinct(), "pipeline-contaminated")
-    return docs.join(found, docs["doc_id"] == found["found_id"], "left_anti")
+    return rows_not_in(docs, "doc_id", found.select("doc_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

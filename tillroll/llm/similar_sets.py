@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.id_sets import rows_not_in
 from tillroll.llm.keyfilter import key_bitmap, may_match
 from tillroll.llm.words import BETWEEN_SPACES, WordReader, mix
 from tillroll.llm.scratch import temporary_table
@@ -200,10 +201,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     firsts = materialize(filled.groupBy("set_id").agg(F.min("id").alias("first_id")), "similar-firsts")
 
     # Exact copies share a set; only the first of them is indexed.
-    copies = materialize(filled.join(firsts, "set_id").filter("id <> first_id").select(F.col("id").alias("copy_id")),
-                         "similar-copies")
-    single = texts.filter("id is not null")
-    single = single.join(copies, single["id"] == copies["copy_id"], "left_anti")
+    copies = filled.join(firsts, "set_id").filter("id <> first_id").select("id")
+    single = rows_not_in(texts.filter("id is not null"), "id", copies)
     rarest = single.mapInArrow(_index(shingle, percent, levels), "shingle long, id long, n int, reach int")
     with temporary_table(rarest, "similar-index") as index:
         shared = index.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high"))
