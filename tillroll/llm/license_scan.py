@@ -95,8 +95,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, co
     ``texts`` has one row per row of ``docs``: ``text_key`` (names the row),
     ``id_col`` and ``n_words``. ``spans`` has one row per place: ``text_key``,
     ``label``, ``exact``, ``first_word``, ``n_span`` (words) and ``coverage``.
-    Diagonals up to ``slack`` apart are merged; a span counts if it covers at
-    least ``coverage`` of its template's runs and isn't longer than that allows.
+    Diagonals up to ``slack`` apart are merged. ``coverage`` is the share of the
+    template that the span quotes, or of the span if that is longer; spans below
+    the asked share are left out.
     Words are runs of letters and digits, A-Z lower-cased. Null texts have no
     words. Repeated rows and null ids are kept apart. Other columns are ignored.
     """
@@ -120,14 +121,17 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, co
     apart = (F.col("diagonal") - F.lag("diagonal").over(along) > slack).cast("int")
     merged = diagonals.filter("not exact").withColumn("apart", F.coalesce(apart, F.lit(0))).withColumn(
         "span", F.sum("apart").over(along)).groupBy(*of_template, "span").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("covered"),
+        F.array_distinct(F.flatten(F.collect_list("positions"))).alias("positions"),
         F.min(F.col("diagonal") + F.array_min("positions")).alias("first_word"),
         F.max(F.col("diagonal") + F.array_max("positions") + F.col("k")).alias("end"))
-    near = merged.select(
-        "text_key", "label", "exact", "first_word", (F.col("end") - F.col("first_word")).alias("n_span"),
-        (F.col("covered") / F.col("n_runs")).alias("coverage"), (F.col("n_runs") + F.col("k") - 1).alias("n_template")
-    ).filter((F.col("coverage") >= coverage) & (F.col("n_span") * coverage <= F.col("n_template") + slack))
-    return (scanned.select("text_key", F.col("id").alias(id_col), "n_words"), exact.unionByName(near.drop("n_template")))
+    # The template's words that the span quotes, out of the longer of the two.
+    words = F.size(F.array_distinct(F.flatten(F.transform(
+        "positions", lambda p: F.sequence(p, p + F.col("k") - 1)))))
+    n_span = F.col("end") - F.col("first_word")
+    near = merged.select("text_key", "label", "exact", "first_word", n_span.alias("n_span"),
+                         (words / F.greatest(n_span, F.col("n_runs") + F.col("k") - 1)).alias("coverage")
+                         ).filter(F.col("coverage") >= coverage)
+    return (scanned.select("text_key", F.col("id").alias(id_col), "n_words"), exact.unionByName(near))
 
 
 def label_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, id_col: str = "doc_id",

@@ -81,7 +81,8 @@ def _rarity(profiles: DataFrame) -> np.ndarray:
     """A coarse level of frequency for each slot, counted over all texts. The
     tables of the tasks are added up a tree; each has the same fixed size."""
     tables = profiles.filter("n = -1").select("counts").rdd.map(lambda r: np.frombuffer(r[0], dtype=np.int64))
-    total = tables.treeReduce(np.add, depth=3)
+    total = tables.treeAggregate(np.zeros(1, dtype=np.int64), np.add, np.add, depth=3)
+    total = np.broadcast_to(total, 1 << COUNT_BITS)  # no tasks, no tables
     return np.floor(2 * np.log2(total / max(1.0, total.mean()) + 1)).astype(np.uint8)
 
 
