@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
-from tillroll.operators import changes, cleaning, constraints, ranking, relational, sampling
+from tillroll.operators import changes, cleaning, constraints, filters, ranking, relational, sampling
 
 
 def _rank_brute(values):
@@ -48,9 +48,7 @@ def test_sequence_within_matches_row_number(spark, monkeypatch, limit):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-@pytest.mark.parametrize("small_region", [100_000, 1])
-def test_sample_exact_size_and_repeatability(spark, monkeypatch, small_region):
-    monkeypatch.setattr(sampling, "SMALL_REGION", small_region)
+def test_sample_exact_size_and_repeatability(spark):
     rows = [(i, float(i % 17)) for i in range(500)] + [(999, 1.0)] * 40
     df = spark.createDataFrame(rows, "id long, x double")
     a = sampling.sample_exact(df, 0.15, seed=7)
@@ -61,8 +59,38 @@ def test_sample_exact_size_and_repeatability(spark, monkeypatch, small_region):
     assert a.exceptAll(df).count() == 0
 
 
-def test_sample_exact_cut_inside_copies(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "SMALL_REGION", 1)
+def test_split_keeps_rows_that_differ_in_where_the_null_is(spark):
+    rows = [("x", None)] * 10 + [(None, "x")] * 10
+    df = spark.createDataFrame(rows, "a string, b string")
+    for frac in (0.1, 0.5, 0.75):
+        split = [(r.a, r.b) for r in sampling.holdout_split(df, frac, seed=3).collect()]
+        assert sorted(split, key=repr) == sorted(rows, key=repr)
+
+
+def test_split_drawn_by_one_column_keeps_the_others(spark):
+    rows = [("same", i) for i in range(20)]
+    df = spark.createDataFrame(rows, "a string, b int")
+    split = sampling.holdout_split(df, 0.35, seed=3, cols=["a"]).collect()
+    assert sorted((r.a, r.b) for r in split) == rows
+    assert sum(r.split == "holdout" for r in split) == 7
+
+
+def test_null_keys_form_a_group(spark):
+    import datetime as dt
+    rows = [(None, 1, dt.date(2024, 1, 1), 5.0), (None, 2, None, 7.0), ("a", 3, dt.date(2024, 1, 1), 1.0)]
+    df = spark.createDataFrame(rows, "c string, r long, d date, v double")
+    assert sorted((r.r, r.seq) for r in ranking.sequence_within(df, "c", "d", "r").collect()) == [(1, 2), (2, 1), (3, 1)]
+    assert sorted(r.r for r in relational.rows_at_group_max(df, "c", "v").collect()) == [2, 3]
+
+
+def test_filter_any_reaches_the_scan(spark, sf0001):
+    df = spark.read.parquet(f"{sf0001}/purchases.parquet")
+    found = filters.filter_any(df, F.col("country") == "India", F.col("payment_method") == "UPI")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Or(EqualTo(country,India),EqualTo(payment_method,UPI))" in plan
+
+
+def test_sample_exact_cut_inside_copies(spark):
     rows = [(1, "same")] * 30
     df = spark.createDataFrame(rows, "id long, s string")
     out = sampling.sample_exact(df, 0.5, seed=1)

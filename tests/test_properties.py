@@ -58,20 +58,15 @@ def test_sequence_matches_row_number(spark, rows):
 
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 4), st.sampled_from(["p", "q"])), min_size=0, max_size=40),
-       st.sampled_from([0.0, 0.1, 0.15, 0.5, 1.0]), st.booleans())
-def test_exact_sample_is_a_sub_multiset_of_exact_size(spark, rows, frac, tiny_region):
+       st.sampled_from([0.0, 0.1, 0.15, 0.5, 1.0]))
+def test_exact_sample_is_a_sub_multiset_of_exact_size(spark, rows, frac):
     from collections import Counter
 
     from tillroll.operators import sampling
 
-    saved = sampling.SMALL_REGION
-    sampling.SMALL_REGION = 1 if tiny_region else 100_000
-    try:
-        df = spark.createDataFrame(rows, "k long, s string")
-        sample = [tuple(r) for r in sampling.sample_exact(df, frac, seed=9).collect()]
-        split = sampling.holdout_split(df, frac, seed=9).collect()
-    finally:
-        sampling.SMALL_REGION = saved
+    df = spark.createDataFrame(rows, "k long, s string")
+    sample = [tuple(r) for r in sampling.sample_exact(df, frac, seed=9).collect()]
+    split = sampling.holdout_split(df, frac, seed=9).collect()
     assert len(sample) == sampling.sample_size(len(rows), frac)
     assert not Counter(sample) - Counter(rows)
     assert Counter((r.k, r.s) for r in split) == Counter(rows)

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 
 def content_hash(cols, seed: int, salt: str = "") -> Column:
-    """64-bit hash of ``cols`` under ``seed`` (and an optional salt)."""
-    parts = [F.lit(int(seed)), F.lit(salt)] + [F.col(c) if isinstance(c, str) else c for c in cols]
+    """64-bit hash of ``cols`` under ``seed`` (and an optional salt). The hash
+    function passes over NULLs, so each value comes with whether it is one."""
+    parts = [F.lit(int(seed)), F.lit(salt)]
+    for c in cols:
+        value = F.col(c) if isinstance(c, str) else c
+        parts += [value.isNull(), value]
     return F.xxhash64(*parts)
 
 

@@ -78,7 +78,7 @@ def filter_all(df: DataFrame, *preds: Column) -> DataFrame:
 def filter_any(df: DataFrame, *preds: Column) -> DataFrame:
     """Rows where at least one predicate is true; a NULL on one side does not
     stop another from matching."""
-    return df.filter(reduce(lambda a, b: a | b, [F.coalesce(p, F.lit(False)) for p in preds]))
+    return df.filter(reduce(lambda a, b: a | b, preds))
 
 
 def filter_between(df: DataFrame, col: str, lo, hi, where: Column | None = None) -> DataFrame:

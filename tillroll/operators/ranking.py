@@ -121,7 +121,10 @@ def sequence_within(df: DataFrame, key: str, date_col: str, tie_col: str,
         slices = keyed.groupBy(*slice_cols).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(key).orderBy(*slice_cols[1:]).rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    joined = keyed.join(offsets, slice_cols, "inner")
+    # Matched null-safely: rows without a key are numbered together.
+    offsets = offsets.withColumnsRenamed({c: f"_o{i}" for i, c in enumerate(slice_cols)})
+    same = [keyed[c].eqNullSafe(offsets[f"_o{i}"]) for i, c in enumerate(slice_cols)]
+    joined = keyed.join(offsets, same, "inner").drop(*[f"_o{i}" for i in range(len(slice_cols))])
     wn = Window.partitionBy(*slice_cols).orderBy(tie_col)
     return (joined.withColumn(out, (F.col("_off") + F.row_number().over(wn)).cast("int"))
             .drop("_dn", "_dv", "_off", "_piece"))

@@ -61,14 +61,14 @@ def rows_above_average(df: DataFrame, measure: str) -> DataFrame:
 
 def rows_at_group_max(df: DataFrame, key: str, measure: str) -> DataFrame:
     """Every row whose ``measure`` equals its key's largest non-null value;
-    ties and copies are all kept.
+    ties and copies are all kept. Rows without a key form a group of their own.
 
     The maxima come from a two-phase aggregate; rows are then matched on
     (key, value), so the rows of one large key spread over many tasks.
     """
     maxima = df.groupBy(key).agg(F.max(measure).alias("_max")).filter(F.col("_max").isNotNull())
     return df.join(maxima.withColumnRenamed(key, "_k"),
-                   (F.col(key) == F.col("_k")) & (F.col(measure) == F.col("_max")), "left_semi")
+                   F.col(key).eqNullSafe(F.col("_k")) & (F.col(measure) == F.col("_max")), "left_semi")
 
 
 # ---------------------------------------------------------------- aggregates

@@ -9,9 +9,10 @@ exact and its rows are the same however the data is split.
 Finding the cut does not sort the data or pass it through one task. The keys
 are read 16 bits at a time: each pass counts the rows of the still-open
 region per 16-bit digit (at most 65,536 small rows reach Spark's driver), which
-fixes one more digit of the cut. Once the open region is small it is ranked
-exactly. Rows with equal keys have equal values, so when many copies of one
-row straddle the cut, the right number of copies is produced from one of them.
+fixes one more digit of the cut, until the cut falls between two keys. Only
+copies of one row have equal keys in the end; when such copies straddle the cut,
+the right number of them is produced from one. If the sample is drawn by some
+columns only, rows that agree in those are told apart by their other columns.
 """
 
 from __future__ import annotations
@@ -25,10 +26,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import content_hash
 
-# An open region this small is ranked exactly instead of refined further.
-SMALL_REGION = 100_000
-
-H1, H2 = "_h1", "_h2"
+H1, H2 = "_h1", "_h2"      # hashed from the columns that the sample is drawn by
+H3, H4 = "_h3", "_h4"      # and from all columns
 
 
 def sample_size(n: int, frac: float) -> int:
@@ -37,9 +36,10 @@ def sample_size(n: int, frac: float) -> int:
 
 
 def with_sample_keys(df: DataFrame, seed: int, cols: list[str] | None = None) -> DataFrame:
-    """Add the two 64-bit halves of each row's sample key."""
-    cols = list(cols or df.columns)
-    return df.withColumns({H1: content_hash(cols, seed, "k1"), H2: content_hash(cols, seed, "k2")})
+    """Add each row's sample key: 128 bits from ``cols``, 128 from all columns."""
+    every, cols = df.columns, list(cols or df.columns)
+    return df.withColumns({H1: content_hash(cols, seed, "k1"), H2: content_hash(cols, seed, "k2"),
+                           H3: content_hash(every, seed, "k3"), H4: content_hash(every, seed, "k4")})
 
 
 def sample_order() -> list[Column]:
@@ -49,7 +49,7 @@ def sample_order() -> list[Column]:
 
 def _digits() -> list[Column]:
     out = []
-    for h in (H1, H2):
+    for h in (H1, H2, H3, H4):
         c = F.col(h)
         out += [F.shiftright(c, 48),
                 F.shiftright(c, 32).bitwiseAND(0xFFFF),
@@ -70,9 +70,9 @@ def _any(conds: list[Column]) -> Column:
 class Cut:
     """Where the ``k`` smallest keys end.
 
-    ``before``: rows certainly chosen. ``region``: rows at the cut, of which
-    ``need`` are chosen; ``mode`` says how: 'none' (no region), 'rank' (rank
-    the small region exactly) or 'copies' (the region holds copies of one row).
+    ``before``: rows certainly chosen. ``region``: copies of one row at the
+    cut, of which ``need`` are chosen; ``mode`` is 'none' without a region and
+    'copies' with one.
     """
     before: Column
     region: Column
@@ -119,8 +119,6 @@ def find_cut(keyed: DataFrame, k: int, n: int, first_hist: list | None = None) -
         if need == bcount:
             before_terms.append(_all(fixed))
             return Cut(_any(before_terms), F.lit(False), 0, 0, "none")
-        if bcount <= SMALL_REGION:
-            return Cut(_any(before_terms), _all(fixed), need, bcount, "rank")
     return Cut(_any(before_terms), _all(fixed), need, region_rows, "copies")
 
 
@@ -146,10 +144,6 @@ def label_sample(df: DataFrame, frac: float, seed: int, cols: list[str] | None =
     if cut.mode == "none":
         return rest
     region = keyed.filter(cut.region)
-    if cut.mode == "rank":
-        order = sample_order() + [F.col(c) for c in df.columns]
-        ranked = region.withColumn("_rn", F.row_number().over(Window.orderBy(*order)))
-        return rest.unionByName(ranked.withColumn(flag, F.col("_rn") <= cut.need).drop("_rn"))
     chosen = _replicate(region, cut.need).withColumn(flag, F.lit(True))
     left = _replicate(region, cut.region_rows - cut.need).withColumn(flag, F.lit(False))
     return rest.unionByName(chosen).unionByName(left)

@@ -190,8 +190,12 @@ def customers_with_orders(spark: SparkSession, root: str) -> DataFrame:
     """Every customer with each of their orders; no order gives NULL order columns."""
     customers = read_table(spark, root, "web_customers").select("customer_id", "first_name", "last_name")
     orders = read_table(spark, root, "web_orders").select("customer_id", "order_id", "order_date", "total_amount")
-    return relational.join_left(customers, orders, "customer_id").select(
-        "customer_id", "first_name", "last_name", "order_id", "order_date", "total_amount")
+    # Two joins instead of one outer join: Spark can then split the orders of a
+    # very active customer over several tasks.
+    columns = ["customer_id", "first_name", "last_name", "order_id", "order_date", "total_amount"]
+    buyers = relational.join_inner(customers, orders, "customer_id").select(*columns)
+    others = relational.join_anti(customers, orders, "customer_id")
+    return buyers.unionByName(others, allowMissingColumns=True).select(*columns)
 
 
 CUSTOMERS_WITH_ORDERS_SQL = """

@@ -9,7 +9,6 @@ at locations under the job's folder, replaced on each run.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +70,6 @@ def build_star_schema(spark: SparkSession, root: str, work: str | None = None) -
     """Write the customer, product and fact tables (and the rejected lines)
     and return the row count of each written table."""
     work = work or new_work_dir(spark, "star_schema")
-    suffix = uuid.uuid4().hex[:8]
     raw = read_table(spark, root, "store_lines")
     # Facts and rejected lines both come from the distinct lines and their
     # version counts; keep those cached for the two writes.
@@ -81,7 +79,8 @@ def build_star_schema(spark: SparkSession, root: str, work: str | None = None) -
         names = {}
         for label, df, schema in (("customers", customers, CUSTOMER_SCHEMA), ("products", products, PRODUCT_SCHEMA),
                                   ("facts", facts, FACT_SCHEMA)):
-            name = f"star_{label}_{suffix}"
+            name = f"star_{label}"
+            spark.sql(f"DROP TABLE IF EXISTS {name}")  # external: its files stay
             catalog.table_create(spark, name, schema, f"{work}/{label}")
             catalog.insert_select(df, name)
             names[label] = name

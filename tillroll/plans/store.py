@@ -267,8 +267,8 @@ PROFILE_SHAPE_SQL = "SELECT count(*)::BIGINT AS row_count, 21::INTEGER AS column
 
 
 def profile_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Position, name and type of each column of the change feed."""
-    return profiling.profile_schema(read_table(spark, root, "store_changes"))
+    """Position, name and type of each column of the change feed as stored."""
+    return profiling.profile_schema(spark.read.parquet(f"{root}/store_changes.parquet"))
 
 
 def duplicate_row_count(spark: SparkSession, root: str) -> DataFrame:

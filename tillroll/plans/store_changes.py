@@ -281,7 +281,8 @@ def run_incremental_load(spark: SparkSession, root: str, work: str | None = None
     cleaned = versions.read_version(spark, table_root, 1)
 
     corrected = apply_discount_correction(sampling.sample_exact(cleaned, correction_frac, CORRECTION_SEED))
-    fresh = join_anti(holdout, loaded.select(KEY), KEY)
+    corrected = corrected.filter(F.col(KEY).isNotNull())  # a merge needs keys
+    fresh = join_anti(holdout.filter(F.col(KEY).isNotNull()), loaded.select(KEY), KEY)
     first_per_key = cleaning.first_by(fresh, [KEY], ["_h1", "_h2"], ["_h1", "_h2"] + STORE_LINE_COLUMNS[1:])
     inserts = first_per_key.orderBy("_h1", "_h2").limit(new_rows).select(*STORE_LINE_COLUMNS)
     batch = corrected.unionByName(inserts)
