@@ -124,8 +124,9 @@ def _linked(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFra
     pairs = materialize(pairs, "similar-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     needed = texts.sparkSession.sparkContext.broadcast(key_bitmap(ids.select(F.xxhash64("id").alias("key")), "key"))
+    # The few sets let through by chance find no pair below.
     sets = materialize(texts.withColumn("key", F.xxhash64("id")).mapInArrow(
-        _members(k, needed), "id long, members array<long>").join(ids, "id", "left_semi"), "similar-sets")
+        _members(k, needed), "id long, members array<long>"), "similar-sets")
     left, right = (sets.select(F.col("id").alias(x), F.col("members").alias(f"m{x}")) for x in "ab")
     both = pairs.join(left, "a").join(right, "b").select(
         "a", "b", F.size(F.array_intersect("ma", "mb")).alias("shared"), (F.size("ma") + F.size("mb")).alias("sum"))
