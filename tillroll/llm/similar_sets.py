@@ -16,6 +16,10 @@ relations between sets to skip work:
   still join two groups are made. Thousands of near copies cost a comparison
   or two each instead of one for every pair.
 
+Each set also has a small mark of about three bits a shingle. Two marks tell how
+many shingles one set surely lacks of the other, which settles most pairs that
+aren't linked; whole sets are brought together for the remaining ones only.
+
 How rare a shingle is comes from a table of counts of fixed size over all
 texts. It only decides the order of shingles, and any order gives the same
 groups.
@@ -60,20 +64,32 @@ def _slot(h: np.ndarray) -> np.ndarray:
     return (h >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
+def _marks(h: np.ndarray, text: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """For each text a bitmap of the slots its shingles fall into, as 64-bit
+    words. It has a power of two of bits, from two to four for each shingle."""
+    bits = np.where(sizes > 0, np.maximum(64, 1 << np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64)), 0)
+    ends = np.cumsum(bits)
+    taken = np.zeros(int(bits.sum()), dtype=bool)
+    taken[(ends - bits)[text] + (h & (bits[text] - 1).astype(np.uint64)).astype(np.int64)] = True
+    offsets = np.concatenate([[0], ends // 64]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.packbits(taken, bitorder="little").view(np.int64)))
+
+
 def _profiles(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, counts = WordReader(BETWEEN_SPACES), np.zeros(1 << COUNT_BITS, dtype=np.int64)
-        names = ["id", "n", "set_id", "counts"]
+        names = ["id", "n", "set_id", "marks", "counts"]
         for batch in batches:
             for words in reader.read(batch.column(1)):
-                h, _, sizes, ids = _sets(words, k)
+                h, text, sizes, ids = _sets(words, k)
                 counts += np.bincount(_slot(h), minlength=len(counts))
                 rows = batch.column(0).slice(words.first, len(sizes))
                 yield pa.RecordBatch.from_arrays(
-                    [rows, pa.array(sizes, pa.int64()), pa.array(ids), pa.nulls(len(ids), pa.binary())], names)
+                    [rows, pa.array(sizes, pa.int64()), pa.array(ids), _marks(h, text, sizes),
+                     pa.nulls(len(ids), pa.binary())], names)
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(1, pa.int64()), pa.array([-1], pa.int64()), pa.array([0], pa.int64()),
-             pa.array([counts.tobytes()], pa.binary())], names)
+             pa.nulls(1, pa.list_(pa.int64())), pa.array([counts.tobytes()], pa.binary())], names)
     return run
 
 
@@ -121,7 +137,6 @@ def _members(k: int, needed):
 
 def _linked(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets are as similar as asked."""
-    pairs = materialize(pairs, "similar-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     needed = texts.sparkSession.sparkContext.broadcast(key_bitmap(ids.select(F.xxhash64("id").alias("key")), "key"))
     # The few sets let through by chance find no pair below.
@@ -134,14 +149,25 @@ def _linked(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFra
                        "similar-links")
 
 
-def _still_possible(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose overlap can still be large enough, given all indexed shingles
-    that they share: those, and what follows the last of them in both sets."""
-    one = lists.select("shingle", F.col("id").alias("a"), F.col("n").alias("an"), F.col("reach").alias("areach"))
-    other = lists.select("shingle", F.col("id").alias("b"), F.col("n").alias("bn"), F.col("reach").alias("breach"))
-    shared = pairs.join(one, "a").join(other, ["b", "shingle"]).groupBy("a", "b", "an", "bn").agg(
-        (F.count("*") - 1 + F.least(F.min("areach"), F.min("breach"))).alias("most"))
-    return shared.filter(f"{100 + percent} * most >= {percent} * (an + bn)").select("a", "b").distinct()
+def _still_possible(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose overlap can still be large enough by their marks. A slot taken
+    in one mark only stands for at least one shingle that the other set lacks."""
+    one, other = (marks.select(F.col("id").alias(x), F.col("n").alias(f"n{x}"), F.col("marks").alias(f"m{x}")) for x in "ab")
+
+    def halved(own: str, its: str) -> str:
+        """The longer of two marks at the length of the shorter (sizes of pairs differ by less than half)."""
+        half = f"size({own}) div 2"
+        return (f"if(size({own}) > size({its}), zip_with(slice({own}, 1, {half}), "
+                f"slice({own}, {half} + 1, {half}), (x, y) -> x | y), {own})")
+
+    def surely_shared_at_most(n: str, own: str, its: str) -> str:
+        return f"{n} - aggregate(zip_with({own}, {its}, (x, y) -> bit_count(x & ~y)), 0, (sum, x) -> sum + x)"
+
+    both = pairs.join(one, "a").join(other, "b").selectExpr(
+        "a", "b", "na", "nb", f"{halved('ma', 'mb')} as ma", f"{halved('mb', 'ma')} as mb")
+    most = f"least({surely_shared_at_most('na', 'ma', 'mb')}, {surely_shared_at_most('nb', 'mb', 'ma')})"
+    return materialize(both.filter(f"{100 + percent} * {most} >= {percent} * (na + nb)").select("a", "b").distinct(),
+                       "similar-pairs")
 
 
 def _enough(n1: str, reach1: str, n2: str, reach2: str, percent: int) -> str:
@@ -195,10 +221,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = materialize(texts.mapInArrow(_profiles(shingle), "id long, n long, set_id long, counts binary"),
+    profiles = materialize(texts.mapInArrow(_profiles(shingle), "id long, n long, set_id long, marks array<long>, counts binary"),
                            "similar-profiles")
     levels = spark.sparkContext.broadcast(_rarity(profiles))
     rows = profiles.filter("n >= 0").select("id", "n", "set_id")
+    marks = profiles.filter("n > 0 and id is not null").select("id", "n", "marks")
     filled = rows.filter("n > 0 and id is not null")
     firsts = materialize(filled.groupBy("set_id").agg(F.min("id").alias("first_id")), "similar-firsts")
 
@@ -207,14 +234,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     single = rows_not_in(texts.filter("id is not null"), "id", copies)
     rarest = single.mapInArrow(_index(shingle, percent, levels), "shingle long, id long, n int, reach int")
     with temporary_table(rarest, "similar-index") as index:
-        shared = index.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-        lists = materialize(index.join(shared.filter("low <> high").select("shingle"), "shingle"), "similar-lists")
+        shared = index.groupBy("shingle").count().filter("count > 1").select("shingle")
+        lists = materialize(index.join(shared, "shingle"), "similar-lists")
 
     probes = materialize(_probes(lists, percent), "similar-probes")
-    links = _linked(_still_possible(probes, lists, percent), texts, shingle, percent)
+    links = _linked(_still_possible(probes, marks, percent), texts, shingle, percent)
     groups = materialize(connected_components(links), "similar-groups")
     rest = materialize(_open_pairs(lists, groups, percent), "similar-open")
-    more = _linked(_still_possible(rest, lists, percent), texts, shingle, percent)
+    more = _linked(_still_possible(rest, marks, percent), texts, shingle, percent)
     groups = connected_components(links.union(more))
 
     labels = firsts.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
