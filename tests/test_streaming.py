@@ -1,9 +1,12 @@
+import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.oracle import compare
 from tillroll.plans import store_changes
+from tillroll.sources import versions
 from tillroll.sources.schemas import read_table
 from tillroll.streaming import purchases as sp
 from tillroll.streaming import store_changes as ss
@@ -37,6 +40,40 @@ def test_stream_store_changes_survives_restart(spark, sf001, tmp_path):
     assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
 
 
+@pytest.mark.parametrize("writes_before_stop", [0, 1])
+def test_stream_store_changes_stopped_between_writes(spark, sf001, tmp_path, monkeypatch, writes_before_stop):
+    """A stop before the table's write, or before its record in the history,
+    changes neither the table nor the quarantine nor the history."""
+    chunks = _land_in_parts(os.path.join(sf001, "store_changes.parquet"), str(tmp_path / "feed"), 2, "row_id")
+    feed, work = tmp_path / "feed", str(tmp_path / "work")
+    pq.write_table(chunks[0], str(feed / "part-0.parquet"))
+    ss.stream_store_changes(spark, sf001, work=work, source_dir=str(feed))
+    pq.write_table(chunks[1], str(feed / "part-1.parquet"))
+
+    def stop(df, root, *args):
+        if writes_before_stop:
+            df.write.parquet(versions.version_path(root, 2))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(versions, "snapshot_load", stop)
+        with pytest.raises(KeyboardInterrupt):
+            ss.stream_store_changes(spark, sf001, work=work, source_dir=str(feed))
+    table = ss.stream_store_changes(spark, sf001, work=work, source_dir=str(feed))
+
+    batch = store_changes.run_store_merge(spark, sf001, str(tmp_path / "batch"))
+    expected = versions.read_version(spark, str(tmp_path / "batch" / "store_lines")).select(*table.columns)
+    assert batch and table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
+    rejected = ss.rejected_changes(spark, work)
+    expected = spark.read.parquet(str(tmp_path / "batch" / "quarantine")).select(*rejected.columns)
+    assert expected.count() > 0
+    assert rejected.exceptAll(expected).count() == 0 and expected.exceptAll(rejected).count() == 0
+    merges = versions.load_history(spark, f"{work}/store_lines").filter("operation = 'STREAM MERGE'").collect()
+    applied = sorted(b for row in merges for b in json.loads(row["parameters"])["batches"])
+    sent = read_table(spark, sf001, "store_changes").select(store_changes.BATCH).distinct().collect()
+    assert len(merges) == 2 and applied == sorted(row[0] for row in sent)
+
+
 def test_stream_store_changes_on_table_matches_batch(spark, sf001):
     ok, msg = compare(ss.stream_store_changes(spark, sf001), store_changes.APPLY_STORE_CHANGES_SQL, sf001)
     assert ok, msg

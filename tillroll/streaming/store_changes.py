@@ -2,25 +2,29 @@
 
 Rows of one batch may arrive late, out of order and across restarts, and a
 late row can change the verdict on rows that arrived before it (it may
-reveal a conflict, or belong to a later batch). So each micro-batch:
-
-1. lands its rows in ``landed/epoch=<n>/_bucket=<b>`` (overwritten if the
-   epoch is replayed, so a replay never duplicates rows);
-2. takes the row ids it touches and recomputes just those keys from every
-   row landed so far, with the same rules as the batch upsert (exact
-   resends dropped, conflicting or key-less rows rejected, last accepted
-   batch wins, the original line kept when no change is accepted);
-3. writes the table as a new version: untouched keys from the previous
-   version, touched keys recomputed, and records it in the load history
-   with its epoch (an epoch already recorded is not applied twice).
-
-Because each key's result depends only on the set of its rows, the table
-after all rows have arrived equals the batch upsert of all changes, and a
-restart changes nothing. The checkpoint records which files were consumed.
+reveal a conflict, or belong to a later batch). So the stream only lands its
+rows, in ``landed/epoch=<n>/_bucket=<b>`` (overwritten if an epoch is
+replayed), and once the available input is used up, one merge:
+
+1. takes the row ids that landed since the last merge and recomputes just
+   those keys from every row landed so far, with the same rules as the batch
+   upsert (exact resends dropped, conflicting or key-less rows rejected, last
+   accepted batch wins, the original line kept when no change is accepted);
+2. writes the rejected rows to the quarantine that belongs to the next table
+   version, each of them once;
+3. writes the table as that version and records it in the load history with
+   the last epoch it covers and the batches that it applied first.
+
+The record in the history is written last and decides what counts. A run
+stopped at any point before it leaves nothing that readers see, and the next
+run does the same merge again, over what had been written.
 """
 
 from __future__ import annotations
 
+import json
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +38,7 @@ from tillroll.workspace import new_work_dir
 
 
 # Landed rows and the base table are stored in this many row-id buckets, so a
-# micro-batch reads only the buckets of the keys it touches (dynamic
+# merge reads only the buckets of the keys it touches (dynamic
 # partition pruning on the bucket column).
 KEY_BUCKETS = 64
 
@@ -47,34 +51,64 @@ def _with_bucket(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("_bucket", T.IntegerType())])
 
 
-def _already_applied(spark: SparkSession, table_root: str, epoch: int) -> bool:
-    hist = versions.load_history(spark, table_root)
-    done = hist.filter((F.col("operation") == "STREAM MERGE")
-                       & (F.get_json_object("parameters", "$.epoch") == F.lit(str(epoch))))
-    return done.limit(1).count() > 0
+def _landed(spark: SparkSession, work: str) -> DataFrame | None:
+    """Every change row landed so far, or None before the first."""
+    schema = _with_bucket(SCHEMAS["store_changes"]).add("epoch", T.IntegerType())
+    try:
+        landed = spark.read.schema(schema).parquet(f"{work}/landed")
+        landed.schema  # resolves the path now
+        return landed
+    except AnalysisException:
+        return None
 
 
-def apply_landed_keys(spark: SparkSession, work: str, table_root: str, epoch: int, touched: DataFrame) -> None:
-    """Recompute the keys in ``touched`` from all landed rows and write the
-    next table version."""
-    base = spark.read.schema(_with_bucket(SCHEMAS["store_lines"])).parquet(f"{work}/base")
+def _last_epoch(spark: SparkSession, table_root: str) -> int:
+    """The last epoch that the newest table version covers (-1: none)."""
+    newest = versions.load_history(spark, table_root).first()
+    return json.loads(newest["parameters"]).get("epoch", -1)
+
+
+def rejected_changes(spark: SparkSession, work: str) -> DataFrame | None:
+    """Rejected change rows with their reasons, as of the newest table version;
+    None while no changes have been merged."""
+    version = versions.latest_version(spark, f"{work}/store_lines")
+    return spark.read.parquet(versions.version_path(f"{work}/quarantine", version)) if version else None
+
+
+def merge_landed_changes(spark: SparkSession, work: str) -> None:
+    """Merge what landed since the last merge: quarantine first, then the next
+    table version. Does nothing when nothing new has landed."""
+    table_root = f"{work}/store_lines"
+    landed = _landed(spark, work)
+    if landed is None:
+        return
+    done = _last_epoch(spark, table_root)
+    new = landed.filter(F.col("epoch") > done)
+    epoch = new.agg(F.max("epoch")).first()[0]
+    if epoch is None:
+        return
+    batches = new.select(BATCH).distinct().join(
+        landed.filter(F.col("epoch") <= done).select(BATCH).distinct(), BATCH, "left_anti")
+    batches = sorted(row[0] for row in batches.filter(F.col(BATCH).isNotNull()).collect())
+
     change_cols = [f.name for f in SCHEMAS["store_changes"].fields]
-    keys = touched.select(KEY).filter(F.col(KEY).isNotNull()).distinct().select(KEY, _bucket())
-    landed_schema = _with_bucket(SCHEMAS["store_changes"]).add("epoch", T.IntegerType())
-    landed_all = spark.read.schema(landed_schema).parquet(f"{work}/landed")
-    landed = landed_all.join(keys, ["_bucket", KEY], "left_semi").select(*change_cols)
-    base = base.join(keys, ["_bucket", KEY], "left_semi").select(*STORE_LINE_COLUMNS)
-    keys = keys.select(KEY)
-    judged = judge_store_changes(landed)
+    keys = new.filter(F.col(KEY).isNotNull()).select(KEY, "_bucket").distinct()
+    judged = judge_store_changes(landed.join(keys, ["_bucket", KEY], "left_semi").select(*change_cols))
+    keyless = judge_store_changes(new.filter(F.col(KEY).isNull()).select(*change_cols))
+    rejected = judged.filter(F.col("reason").isNotNull()).unionByName(keyless)
+    earlier = rejected_changes(spark, work)
+    if earlier is not None:
+        rejected = earlier.join(keys, KEY, "left_anti").unionByName(rejected).distinct()
+    version = versions.latest_version(spark, table_root) + 1
+    rejected.write.mode("overwrite").parquet(versions.version_path(f"{work}/quarantine", version))
+
+    base = spark.read.schema(_with_bucket(SCHEMAS["store_lines"])).parquet(f"{work}/base")
     latest = changes.latest_changes(judged.filter(F.col("reason").isNull()), KEY, BATCH, STORE_LINE_COLUMNS)
-    kept_base = base.join(latest.select(KEY), KEY, "left_anti")
-    previous = versions.read_version(spark, table_root)
-    table = (previous.join(keys, KEY, "left_anti").unionByName(kept_base).unionByName(latest)
-             .select(*STORE_LINE_COLUMNS))
-    versions.snapshot_load(table, table_root, "STREAM MERGE", {"epoch": epoch})
-    keyless = judge_store_changes(touched.select(*change_cols).filter(F.col(KEY).isNull()))
-    rejected = keyless.unionByName(judged.filter(F.col("reason").isNotNull()))
-    rejected.write.mode("overwrite").parquet(f"{work}/quarantine/epoch={epoch:09d}")
+    kept_base = base.join(keys, ["_bucket", KEY], "left_semi").select(*STORE_LINE_COLUMNS).join(
+        latest.select(KEY), KEY, "left_anti")
+    table = (versions.read_version(spark, table_root).join(keys, KEY, "left_anti")
+             .unionByName(kept_base).unionByName(latest).select(*STORE_LINE_COLUMNS))
+    versions.snapshot_load(table, table_root, "STREAM MERGE", {"epoch": epoch, "batches": batches})
 
 
 def stream_store_changes(spark: SparkSession, root: str, work: str | None = None,
@@ -92,16 +126,13 @@ def stream_store_changes(spark: SparkSession, root: str, work: str | None = None
                                table_root,
                                "WRITE", {"source": "store_lines"})
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        if _already_applied(spark, table_root, epoch):
-            return
-        landing = f"{work}/landed/epoch={epoch:09d}"
-        batch.withColumn("_bucket", _bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(landing)
-        arrived = spark.read.schema(_with_bucket(SCHEMAS["store_changes"])).parquet(landing)
-        apply_landed_keys(spark, work, table_root, epoch, arrived)
+    def land(batch: DataFrame, epoch: int) -> None:
+        batch.withColumn("_bucket", _bucket()).hint("rebalance", "_bucket").write.mode("overwrite") \
+            .partitionBy("_bucket").parquet(f"{work}/landed/epoch={epoch:09d}")
 
     stream = read_table_stream(spark, root, "store_changes", source_dir, files_per_trigger)
-    query = (stream.writeStream.foreachBatch(apply)
+    query = (stream.writeStream.foreachBatch(land)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
+    merge_landed_changes(spark, work)
     return versions.read_version(spark, table_root).select(*STORE_LINE_COLUMNS)
