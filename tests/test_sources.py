@@ -7,18 +7,19 @@ from tillroll.sources import catalog, files, versions
 
 def test_csv_round_trip_is_exact(spark, tmp_path):
     # Made-up text for the test: quotes, separators, outer spaces, empty
-    # strings, NULLs, line breaks and non-ASCII letters.
+    # strings, NULLs and texts that look like them, line breaks, non-ASCII letters.
     rows = [
         (1, 'say "hi", then go', "  padded  ", 1.5, dt.datetime(2024, 1, 2, 3, 4, 5, 123456)),
         (2, "", None, None, None),
         (3, "line\nbreak", "Zürich / Ñandú", -0.0, dt.datetime(2021, 12, 31, 23, 59, 59, 1)),
         (4, '""', "\\", 1e-7, dt.datetime(2022, 6, 1)),
+        (5, "\\N", "\\\\N", 0.0, None),
     ]
     schema = "id long, title string, city string, price double, at timestamp_ntz"
     df = spark.createDataFrame(rows, schema)
     path = str(tmp_path / "out")
     files.csv_sink(df, path)
-    back = files.csv_scan(spark, path, df.schema)
+    back = files.csv_restore(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 

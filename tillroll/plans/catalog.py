@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.derive import line_total, seeded_int_column
 from tillroll.operators import cleaning, filters
-from tillroll.sources.files import csv_scan, csv_sink
+from tillroll.sources.files import csv_restore, csv_sink
 from tillroll.sources.schemas import SCHEMAS, read_table
 from tillroll.workspace import new_work_dir
 
@@ -56,4 +56,4 @@ def clean_catalog_export(spark: SparkSession, root: str, out_dir: str | None = N
     target = out_dir or f"{new_work_dir(spark, 'catalog')}/clean_catalog_csv"
     csv_sink(cleaned, target)
     schema = cleaned.schema
-    return csv_scan(spark, target, schema)
+    return csv_restore(spark, target, schema)

@@ -56,7 +56,7 @@ def convert_formats(spark: SparkSession, root: str, work: str | None = None) ->
     kept = staged.filter(F.col("user_name").isNotNull())
     profiling.step_row_audit(staged, kept).write.mode("overwrite").parquet(f"{work}/audit")
     files.csv_sink(kept, f"{work}/csv")
-    return files.csv_scan(spark, f"{work}/csv", schema)
+    return files.csv_restore(spark, f"{work}/csv", schema)
 
 
 CONVERT_FORMATS_SQL = "SELECT * FROM purchases WHERE user_name IS NOT NULL"

@@ -35,9 +35,9 @@ def count_rows_csv(spark: SparkSession, csv_path: str, category: str = "Electron
     (header, round-trip dialect), read with the declared schema so no
     inference pass is made. With :func:`count_rows` this compares the cost
     of the two formats on one query."""
-    from tillroll.sources.files import csv_scan
+    from tillroll.sources.files import csv_restore
 
-    df = csv_scan(spark, csv_path, SCHEMAS["purchases"]).select("product_category")
+    df = csv_restore(spark, csv_path, SCHEMAS["purchases"]).select("product_category")
     return relational.count_rows(df, F.col("product_category") == category)
 
 

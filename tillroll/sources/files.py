@@ -1,15 +1,22 @@
 """CSV and Parquet scans and sinks, and a checked copy of a delivered extract.
 
-CSV is written and read with one dialect that survives a round trip exactly:
-quotes are escaped by doubling them, outer spaces are kept, an empty string
-stays an empty string and NULL is written as ``\\N``. (Spark's defaults trim
-spaces, read an empty string back as NULL and keep only milliseconds.)
+``csv_sink`` and ``csv_restore`` write and read one dialect that survives a
+round trip exactly: quotes are escaped by doubling them, outer spaces are kept,
+an empty string stays an empty string, NULL is written as ``\\N`` and a text that
+starts with a backslash gets another one in front. (Spark's defaults trim
+spaces, read an empty string back as NULL and keep only milliseconds.) Texts may
+hold line breaks, and such a file is read by one task, so exports are written in
+files of limited length. ``csv_scan`` reads files from elsewhere as they are and
+in parallel; pass ``multiLine=True`` if their texts hold line breaks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Spelling of an encoding name that Spark's CSV reader accepts.
@@ -20,6 +27,7 @@ NULL_MARKER = "\\N"
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "maxRecordsPerFile": "500000",
     "quote": '"',
     "escape": '"',
     "nullValue": NULL_MARKER,
@@ -40,7 +48,6 @@ CSV_READ_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "mode": "FAILFAST",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -65,8 +72,21 @@ def csv_scan_encoded(spark: SparkSession, path: str, encoding: str = "latin1",
     return csv_scan(spark, path, schema, encoding=encoding)
 
 
+def _with_texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns."""
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(*[change(df[c]).alias(c) if c in texts else df[c] for c in df.columns])
+
+
+def csv_restore(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back what ``csv_sink`` wrote at ``path``, with the same values."""
+    return _with_texts(csv_scan(spark, path, schema, multiLine=True),
+                       lambda text: F.when(text.startswith("\\"), F.substr(text, F.lit(2))).otherwise(text))
+
+
 def csv_sink(df: DataFrame, path: str, **options) -> None:
     """Replace the CSV folder at ``path`` (header, no index column)."""
+    df = _with_texts(df, lambda text: F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text))
     df.write.mode("overwrite").options(**dict(CSV_WRITE_OPTIONS, **options)).csv(path)
 
 
