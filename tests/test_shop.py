@@ -2,6 +2,8 @@ import pytest
 
 from tests.oracle import compare
 from tillroll.plans import shop, shop_checks, shop_orders
+from tillroll.sources import versions
+from tillroll.sources.schemas import read_table
 
 CASES = [
     (shop.delivered_revenue, shop.DELIVERED_REVENUE_SQL),
@@ -59,7 +61,6 @@ def test_order_placement_appends_only_accepted_rows(spark, sf001, tmp_path):
     new_orders = spark.read.parquet(f"{out}/web_orders")
     assert new_orders.count() == accepted.count()
     assert new_orders.select("order_id").exceptAll(accepted.select("order_id")).count() == 0
-    from tillroll.sources.schemas import read_table
     requests = read_table(spark, sf001, "order_requests").join(accepted.select("request_id"), "request_id")
     n_items = requests.selectExpr("size(items) AS n").groupBy().sum("n").first()[0] or 0
     assert spark.read.parquet(f"{out}/web_order_items").count() == n_items
@@ -67,3 +68,27 @@ def test_order_placement_appends_only_accepted_rows(spark, sf001, tmp_path):
     assert stock.count() == read_table(spark, sf001, "web_products").count()
     rejected = spark.read.parquet(f"{out}/rejected_requests")
     assert rejected.count() == verdicts.filter("NOT accepted").count()
+
+
+@pytest.mark.parametrize("job", [shop_orders.place_order_requests, shop_orders.insert_validated])
+def test_orders_are_added_once(spark, sf001, tmp_path, monkeypatch, job):
+    """Neither a run stopped before its record nor a repeated one adds orders twice."""
+    out = str(tmp_path / "orders")
+    base = read_table(spark, sf001, "web_orders")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(versions, "snapshot_load", stop)
+        with pytest.raises(KeyboardInterrupt):
+            job(spark, sf001, out_dir=out)
+    assert shop_orders.with_appended(base, out, "web_orders").count() == base.count()
+
+    accepted = job(spark, sf001, out_dir=out).filter("accepted").count()
+    assert accepted > 0
+    assert job(spark, sf001, out_dir=out).filter("accepted").count() == 0
+    assert shop_orders.with_appended(base, out, "web_orders").count() == base.count() + accepted
+    if job is shop_orders.place_order_requests:
+        first, second = (spark.read.parquet(f"{out}/web_products/run={run}") for run in (0, 1))
+        assert first.exceptAll(second).count() == 0

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes
+from tillroll.sources import versions
 from tillroll.sources.schemas import SCHEMAS, read_table
 from tillroll.workspace import new_work_dir
 
@@ -58,6 +59,22 @@ FROM web_products
 """
 
 
+def _finished_runs(spark: SparkSession, out_dir: str) -> int:
+    """How many runs have recorded their verdicts, which each does last."""
+    last = versions.latest_version(spark, f"{out_dir}/verdicts")
+    return 0 if last is None else last + 1
+
+
+def with_appended(base: DataFrame, out_dir: str, table: str) -> DataFrame:
+    """``base`` and the rows that finished runs appended to it in ``out_dir``.
+    What a stopped run has written isn't among them."""
+    done = _finished_runs(base.sparkSession, out_dir)
+    if not done:
+        return base
+    runs = base.sparkSession.read.parquet(f"{out_dir}/{table}")
+    return base.unionByName(runs.filter(F.col("run") < done).select(*base.columns))
+
+
 def validate_order_headers(orders: DataFrame, customers: DataFrame, requests: DataFrame) -> DataFrame:
     """Candidate order headers with ``reason``: the first failing of
     'duplicate_key' (order id already ordered, or repeated among the
@@ -80,19 +97,24 @@ def insert_validated(spark: SparkSession, root: str, out_dir: str | None = None)
     """Append the valid order requests' headers to the order table; report
     each candidate as accepted or rejected with a reason.
 
-    Only the accepted rows are written, appended to ``<out_dir>/web_orders``;
-    the order table is the base table plus what is appended there, so a
-    load costs the new rows, not a copy of the table.
+    Only the accepted rows are written, to ``<out_dir>/web_orders/run=<n>``;
+    the order table is the base table plus what finished runs appended there
+    (``with_appended``), so a load costs the new rows, not a copy of the table,
+    and orders that an earlier run inserted aren't inserted again.
     """
-    orders = read_table(spark, root, "web_orders")
+    target = out_dir or new_work_dir(spark, "insert_validated")
+    run = _finished_runs(spark, target)
+    orders = with_appended(read_table(spark, root, "web_orders"), target, "web_orders")
     judged = validate_order_headers(orders, read_table(spark, root, "web_customers"),
                                     read_table(spark, root, "order_requests"))
-    target = out_dir or new_work_dir(spark, "insert_validated")
-    judged.select("request_id", *ORDER_COLUMNS, "reason").write.mode("overwrite").parquet(f"{target}/verdicts")
-    judged = spark.read.parquet(f"{target}/verdicts")
+    judged.select("request_id", *ORDER_COLUMNS, "reason").write.mode("overwrite").parquet(f"{target}/judged/run={run}")
+    judged = spark.read.parquet(f"{target}/judged/run={run}")
     _, verdicts = changes.insert_validated(orders, judged, F.col("reason"), ORDER_COLUMNS)
-    verdicts.filter(F.col("accepted")).select(*ORDER_COLUMNS).write.mode("append").parquet(f"{target}/web_orders")
-    return verdicts.select("request_id", "order_id", "accepted", "reason")
+    verdicts.filter(F.col("accepted")).select(*ORDER_COLUMNS).write.mode("overwrite").parquet(
+        f"{target}/web_orders/run={run}")
+    verdicts = verdicts.select("request_id", "order_id", "accepted", "reason")
+    versions.snapshot_load(verdicts, f"{target}/verdicts", "INSERT ORDERS")
+    return verdicts
 
 
 INSERT_VALIDATED_SQL = """
@@ -156,21 +178,26 @@ def place_order_requests(spark: SparkSession, root: str, out_dir: str | None = N
     """Place each request with its items and stock change together or not at
     all; returns one verdict row per request.
 
-    Accepted orders and their items are appended to ``<out_dir>/web_orders``
-    and ``<out_dir>/web_order_items`` (only the new rows are written; each
-    table is its base plus what is appended), the catalog with its new stock
-    goes to ``<out_dir>/web_products`` and the refused requests, with their
-    reasons, to ``<out_dir>/rejected_requests``.
+    Each run writes to folders ``run=<n>`` of its own: accepted orders and
+    their items under ``<out_dir>/web_orders`` and ``<out_dir>/web_order_items``
+    (only the new rows; ``with_appended`` gives the whole tables), the catalog
+    with its new stock under ``<out_dir>/web_products`` and the refused requests,
+    with their reasons, under ``<out_dir>/rejected_requests``. The run counts
+    once its verdicts are recorded, which comes last; a run stopped before that
+    is done over by the next one. Orders placed by earlier runs exist for later
+    ones, and stock goes on from the last finished run.
     """
+    target = out_dir or new_work_dir(spark, "place_orders")
+    run = _finished_runs(spark, target)
     requests = read_table(spark, root, "order_requests")
-    orders = read_table(spark, root, "web_orders")
-    products = read_table(spark, root, "web_products")
+    orders = with_appended(read_table(spark, root, "web_orders"), target, "web_orders")
+    products = (spark.read.parquet(f"{target}/web_products/run={run - 1}") if run
+                else read_table(spark, root, "web_products"))
     customers = read_table(spark, root, "web_customers")
     verdicts = judge_order_requests(requests, orders, products, customers).select(
         "request_id", "order_id", "accepted", "reason")
-    target = out_dir or new_work_dir(spark, "place_orders")
-    verdicts.write.mode("overwrite").parquet(f"{target}/verdicts")
-    verdicts = spark.read.parquet(f"{target}/verdicts")
+    verdicts.write.mode("overwrite").parquet(f"{target}/judged/run={run}")
+    verdicts = spark.read.parquet(f"{target}/judged/run={run}")
 
     accepted = requests.join(verdicts.filter("accepted").select("request_id"), "request_id", "left_semi")
     new_orders = accepted.select("order_id", "customer_id", F.to_date("requested_at").alias("order_date"),
@@ -179,12 +206,13 @@ def place_order_requests(spark: SparkSession, root: str, out_dir: str | None = N
                  .select(F.col("it.item_id").alias("item_id"), "order_id",
                          F.col("it.product_id").alias("product_id"), F.col("it.quantity").alias("quantity"),
                          F.col("it.unit_price").alias("unit_price"), F.col("it.discount_pct").alias("discount_pct")))
-    new_orders.write.mode("append").parquet(f"{target}/web_orders")
-    new_items.write.mode("append").parquet(f"{target}/web_order_items")
+    new_orders.write.mode("overwrite").parquet(f"{target}/web_orders/run={run}")
+    new_items.write.mode("overwrite").parquet(f"{target}/web_order_items/run={run}")
     restocked = changes.update_by_delta(products, new_items, "product_id", "stock_qty", "quantity", out_type="int")
-    restocked.write.mode("overwrite").parquet(f"{target}/web_products")
+    restocked.write.mode("overwrite").parquet(f"{target}/web_products/run={run}")
     (requests.join(verdicts.filter(~F.col("accepted")).select("request_id", "reason"), "request_id")
-     .write.mode("overwrite").parquet(f"{target}/rejected_requests"))
+     .write.mode("overwrite").parquet(f"{target}/rejected_requests/run={run}"))
+    versions.snapshot_load(verdicts, f"{target}/verdicts", "PLACE ORDERS")
     return verdicts
 
 
