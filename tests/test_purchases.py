@@ -1,7 +1,11 @@
+import datetime as dt
+
 import pytest
+from pyspark.sql import Observation
 
 from tests.oracle import compare, duck
 from tillroll.plans import purchases as p
+from tillroll.sources.schemas import SCHEMAS
 
 CASES = [
     (p.count_rows, p.COUNT_ROWS_SQL),
@@ -55,3 +59,22 @@ def test_approx_quantiles_within_one_percent_of_rank(spark, sf001):
             ranks = [i + 1 for i, a in enumerate(amounts) if a == v]
             assert ranks, (row, q)
             assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1, (row, q)
+
+
+def test_country_averages_and_event_times(spark, tmp_path):
+    # Made-up transactions for the test, some with deliberately broken dates.
+    rows = [
+        (1, "a", 30, "USA", "Toys", 1.0, "Cash", "2024-02-29"),
+        (2, "b", 30, "USA", "Toys", 1.01, "Cash", "2023-02-29"),
+        (3, "c", 30, "USA", "Books", None, "Cash", "01/02/2024"),
+        (4, "d", 30, "usa", "Toys", 9.0, "Cash", "2024-1-2"),
+        (5, "e", 30, "USA", None, 2.0, "Cash", None),
+        (6, "f", 30, None, "Toys", 9.0, "Cash", "2024-01-02 "),
+    ]
+    spark.createDataFrame(rows, SCHEMAS["purchases"]).write.parquet(str(tmp_path / "purchases.parquet"))
+    averages = p.category_average_in_country(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in averages] == [(None, 2.0), ("Toys", 1.01), ("Books", None)]
+    failures = Observation()
+    times = p.parse_event_time(spark, str(tmp_path), failures)
+    assert {r.transaction_id: r.event_time for r in times.collect() if r.event_time} == {1: dt.datetime(2024, 2, 29)}
+    assert failures.get["failures"] == 4 and dict(times.dtypes)["event_time"] == "timestamp_ntz"

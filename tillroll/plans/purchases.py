@@ -6,9 +6,10 @@ text in several formats, whole-row copies occur).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import parse_failed
 from tillroll.functions.derive import apply_tax as _apply_tax
 from tillroll.functions.money import round_half_away
 from tillroll.operators import cleaning, filters, profiling, relational
@@ -273,3 +274,27 @@ SELECT count(*)::BIGINT AS rows_before,
          AS rows_removed
 FROM purchases
 """
+
+
+def category_average_in_country(spark: SparkSession, root: str, country: str = "USA") -> DataFrame:
+    """Mean purchase amount of each category among the buyers of one country,
+    highest first; NULL for a category without amounts there."""
+    averages = relational.group_average(_purchases(spark, root), ["product_category"], "purchase_amount",
+                                        F.col("country") == country, "avg_amount")
+    return averages.select("product_category", F.col("avg_amount").cast("double")).orderBy(F.desc("avg_amount"))
+
+
+def parse_event_time(spark: SparkSession, root: str, failures: Observation | None = None) -> DataFrame:
+    """Transactions with ``event_time``, midnight of the day, in place of the
+    text date. Only real dates written yyyy-MM-dd count; other text gives NULL.
+
+    The number of texts that failed is counted while the rows are read, without
+    a pass of its own: it is the metric ``failures`` of the given observation,
+    or of one named ``parse_event_time`` that query listeners receive.
+    """
+    df = _purchases(spark, root)
+    day = F.when(F.col("transaction_date").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
+                 F.col("transaction_date").try_cast("date"))
+    parsed = df.withColumn("event_time", day.cast("timestamp_ntz"))
+    failed = F.count_if(parse_failed("transaction_date", F.col("event_time"))).alias("failures")
+    return parsed.observe(failures or Observation("parse_event_time"), failed).drop("transaction_date")
