@@ -44,6 +44,7 @@ CHANGE_CASES = [
     (shop_orders.update_stock_by_sales, shop_orders.UPDATE_STOCK_BY_SALES_SQL),
     (shop_orders.update_where, shop_orders.UPDATE_WHERE_SQL),
     (shop_orders.insert_validated, shop_orders.INSERT_VALIDATED_SQL),
+    (shop_orders.stamp_new_orders, shop_orders.STAMP_NEW_ORDERS_SQL),
     (shop_orders.place_order_requests, shop_orders.PLACE_ORDER_REQUESTS_SQL),
 ]
 

@@ -7,9 +7,12 @@ as new files; nothing is changed in place.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.derive import stamp_date
 from tillroll.operators import changes
 from tillroll.sources import versions
 from tillroll.sources.schemas import SCHEMAS, read_table
@@ -250,3 +253,16 @@ v AS (
   FROM j LEFT JOIN ok ON j.order_id = ok.order_id)
 SELECT request_id, order_id, reason IS NULL AS accepted, reason FROM v
 """
+
+
+def stamp_new_orders(spark: SparkSession, root: str, load_date: dt.date | None = dt.date(2025, 1, 31)) -> DataFrame:
+    """Waiting order requests as new order rows, all dated with the day of the
+    load. Pass None to take the current date, which Spark fixes once a query."""
+    requests = read_table(spark, root, "order_requests")
+    return stamp_date(requests, "order_date", load_date).select("request_id", *ORDER_COLUMNS)
+
+
+STAMP_NEW_ORDERS_SQL = """
+SELECT request_id, order_id, customer_id, DATE '2025-01-31' AS order_date, status, total_amount
+FROM order_requests
+"""
