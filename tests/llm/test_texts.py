@@ -120,6 +120,19 @@ def test_quality_rejects_symbol_noise_only(spark):
     assert rate_documents(docs, trusted.limit(0)).filter("not accepted").count() == 0
 
 
+def test_quality_keeps_clean_texts_of_a_rare_language(spark):
+    rng = random.Random(2)
+    other = [a + b + c for a in ("zqu", "xÿj", "wkö") for b in ("ypf", "vhü", "jjx") for c in ("qz", "kw", "ßv")]
+    common = [_text(rng, rng.randrange(50, 200)) for _ in range(900)]
+    rare = [" ".join(rng.choice(other) for _ in range(rng.randrange(50, 200))) for _ in range(60)]
+    noise = ["*** ".join(rare[0].upper().split())]  # made up for the test
+    rows = [(i, t, "xx" if i < 900 else "yy") for i, t in enumerate(common + rare + noise)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame([(i,) for i in range(903)], "doc_id long")
+    rejected = rate_documents(docs, trusted).filter("not accepted").select("doc.doc_id").collect()
+    assert [r[0] for r in rejected] == [960]
+
+
 @pytest.mark.parametrize("column", ["id", "bits"])
 def test_rows_by_id_sets(spark, column):
     rows = spark.createDataFrame([(i,) for i in (-40000, -1, 0, 1, 7, 8, 32767, 32768, 10**12)] + [(None,)], f"{column} long")
