@@ -98,6 +98,20 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert len(got) == len(rows)
 
 
+def test_boilerplate_spares_the_text_of_near_copies(spark):
+    rng = random.Random(3)
+    article = [_text(rng, 40) for _ in range(4)]
+    rows = []
+    for i in range(300):
+        lines = list(article) if i < 100 else [_text(rng, 40) for _ in range(4)]
+        if i < 100:  # one word of one line differs
+            lines[i % 4] = lines[i % 4].replace(" ", f" w{i} ", 1)
+        rows.append((i, "a", "\n".join(["Home", *lines, "All about " + "us " * 60])))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in drop_boilerplate_lines(docs).collect()}
+    assert got == {i: "\n".join(text.split("\n")[1:-1]) for i, _, text in rows}
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["CC-BY cc by; All rights reserved.", "Licensed under the new Apache License, Version 2.0", None, "",
              "all rights are reserved", "General  Public License " * 3, "accby"]
