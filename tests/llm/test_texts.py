@@ -112,6 +112,13 @@ def test_boilerplate_spares_the_text_of_near_copies(spark):
     assert got == {i: "\n".join(text.split("\n")[1:-1]) for i, _, text in rows}
 
 
+def test_boilerplate_goes_from_one_page_in_fifty(spark):
+    rng = random.Random(4)
+    rows = [(i, "a", ("Read more\n" if i % 50 == 0 else "") + _text(rng, 30)) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert drop_boilerplate_lines(docs).filter("text like '%Read more%'").count() == 0
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["CC-BY cc by; All rights reserved.", "Licensed under the new Apache License, Version 2.0", None, "",
              "all rights are reserved", "General  Public License " * 3, "accby"]

@@ -1,4 +1,4 @@
-"""Drops lines that a site repeats on a large share of its pages.
+"""Drops lines that a site repeats on many of its pages.
 
 How common a line is only says something within its site: a footer is on every
 page of one site and nowhere else. So pages are grouped by site, the pages
@@ -45,7 +45,7 @@ def _marks(text: Column) -> Column:
     return _once(pairs, ends)
 
 
-def boilerplate_lines(docs: DataFrame, ratio: float = 0.05, min_pages: int = 5,
+def boilerplate_lines(docs: DataFrame, ratio: float = 0.01, min_pages: int = 5,
                       site_col: str = "source", text_col: str = "text") -> DataFrame:
     """``site`` and ``lines``, the hashes of its boilerplate lines.
 
@@ -77,7 +77,7 @@ def boilerplate_lines(docs: DataFrame, ratio: float = 0.05, min_pages: int = 5,
     return varied.groupBy("site").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_boilerplate_lines(docs: DataFrame, ratio: float = 0.05, min_pages: int = 5, site_col: str = "source",
+def drop_boilerplate_lines(docs: DataFrame, ratio: float = 0.01, min_pages: int = 5, site_col: str = "source",
                            text_col: str = "text", dropped_col: str | None = None) -> DataFrame:
     """``docs`` with the boilerplate lines of each site taken out of the texts.
 
