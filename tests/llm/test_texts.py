@@ -149,7 +149,7 @@ def test_quality_keeps_clean_texts_of_a_rare_language(spark):
     noise = ["*** ".join(rare[0].upper().split())]  # made up for the test
     rows = [(i, t, "xx" if i < 900 else "yy") for i, t in enumerate(common + rare + noise)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    trusted = spark.createDataFrame([(i,) for i in range(903)], "doc_id long")
+    trusted = spark.createDataFrame([(i,) for i in range(900)], "doc_id long")
     rejected = rate_documents(docs, trusted).filter("not accepted").select("doc.doc_id").collect()
     assert [r[0] for r in rejected] == [960]
 
