@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["store_lines", "store_changes", "purchases", "web_customers", "web_products", "web_orders",
-          "web_order_items", "order_requests", "listings"]
+          "web_order_items", "order_requests", "listings", "change_notes", "sales_files"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -5,8 +5,8 @@ import os
 
 import pytest
 
-from tillroll.plans import (catalog, extract, ingest, purchases, shop, shop_checks, shop_orders, star_schema,
-                            store, store_changes)
+from tillroll.plans import (baskets, catalog, change_feed, customers, extract, ingest, purchases, sales_files, shop,
+                            shop_checks, shop_orders, star_schema, store, store_changes)
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.streaming import purchases as stream_purchases
 from tillroll.streaming import store_changes as stream_store
@@ -25,6 +25,9 @@ JOBS = [
     catalog.clean_catalog_export, store_changes.apply_store_changes, store_changes.merge_reconcile,
     store_changes.merge_row_trace, store_changes.incremental_load, store_changes.load_history,
     stream_purchases.stream_category_revenue, stream_purchases.stream_purchase_dedup, stream_store.stream_store_changes,
+    sales_files.stage_sales_files, change_feed.check_change_deliveries, change_feed.store_line_history,
+    change_feed.audit_changed_values, baskets.products_bought_together, customers.merge_customer_accounts,
+    customers.customer_retention, shop_checks.order_total_audit, star_schema.dimension_conflicts,
 ]
 
 

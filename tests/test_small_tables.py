@@ -58,6 +58,9 @@ def tables(spark, tmp_path_factory):
     ]
     spark.createDataFrame(changes, SCHEMAS["store_changes"]).repartition(2).write.parquet(
         os.path.join(root, "store_changes.parquet"))
+    # Batch 5 has no note and batch 4 one row too few.
+    notes = [(1, 1, 1, T0), (2, 2, 1, T0), (3, 3, 2, T0), (4, 4, 4, T0)]
+    spark.createDataFrame(notes, SCHEMAS["change_notes"]).write.parquet(os.path.join(root, "change_notes.parquet"))
     return root, lines, listings, purchases
 
 

@@ -3,6 +3,7 @@ prices and references, reported as rows rather than rejected one by one."""
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,3 +130,31 @@ SELECT DISTINCT * FROM (
     WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM web_products p WHERE p.product_id = i.product_id)
 )
 """
+
+
+def order_total_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose entered total is missing or differs from what their items
+    add up to. The items are summed exactly and rounded once, half away from
+    zero; an order without items is worth 0."""
+    worth = F.col("quantity") * F.col("unit_price") * (100 - F.coalesce("discount_pct", F.lit(0)))
+    items = read_table(spark, root, "web_order_items").groupBy(F.col("order_id").alias("_order")).agg(
+        F.sum(worth.cast("decimal(38,2)")).alias("_hundredths"))
+    total = F.round(F.coalesce("_hundredths", F.lit(0)).cast("decimal(34,2)") * F.lit(Decimal("0.01")), 2)
+    orders = read_table(spark, root, "web_orders").select("order_id", "total_amount")
+    return orders.join(items, F.col("order_id") == F.col("_order"), "left").select(
+        "order_id", "total_amount", total.cast("decimal(28,2)").alias("items_total")).withColumn(
+        "difference", (F.col("total_amount") - F.col("items_total")).cast("decimal(28,2)")
+    ).filter("total_amount is null or difference <> 0")
+
+
+ORDER_TOTAL_AUDIT_SQL = """
+WITH sums AS (
+  SELECT order_id, sum(CAST(quantity * unit_price * (100 - coalesce(discount_pct, 0)) AS DECIMAL(30,2))) AS hundredths
+  FROM web_order_items GROUP BY order_id),
+totals AS (
+  SELECT o.order_id, o.total_amount,
+         round(coalesce(hundredths, 0)::DECIMAL(30,2) * 0.01::DECIMAL(3,2), 2)::DECIMAL(28,2) AS items_total
+  FROM web_orders o LEFT JOIN sums s ON s.order_id = o.order_id)
+SELECT order_id, total_amount, items_total, (total_amount - items_total)::DECIMAL(28,2) AS difference
+FROM totals WHERE total_amount IS NULL OR total_amount <> items_total
+"""

@@ -101,3 +101,39 @@ UNION ALL
 SELECT 'facts', count(*)::BIGINT FROM (
   SELECT row_id FROM (SELECT DISTINCT * FROM store_lines) GROUP BY row_id HAVING count(*) = 1)
 """
+
+
+def attribute_conflicts(lines: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """``ref``, ``column_name`` and ``value_count`` for every key and attribute
+    with two or more distinct non-null values.
+
+    Most keys agree with themselves, which the least and greatest value of each
+    attribute show in one aggregate. Only the lines of the others, and only
+    their disputed attributes, are turned into rows and counted.
+    """
+    disputed = F.array_compact(F.array(*[F.when(F.min(a) < F.max(a), F.lit(a)) for a in attrs]))
+    keys = lines.groupBy(F.col(key).alias("ref")).agg(disputed.alias("disputed")).filter(F.size("disputed") > 0)
+    values = F.create_map(*[part for a in attrs for part in (F.lit(a), F.col(a))])
+    rows = lines.join(keys, F.col(key) == F.col("ref")).select("ref", values.alias("v"), F.explode("disputed").alias(
+        "column_name")).select("ref", "column_name", F.col("v")[F.col("column_name")].alias("value"))
+    return rows.groupBy("ref", "column_name").agg(F.count_distinct("value").alias("value_count"))
+
+
+def dimension_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Customer and product attributes that differ between the sales lines of
+    one customer or product, before the star schema settles on one value."""
+    lines = read_table(spark, root, "store_lines")
+    tables = {"customers": ("customer_ref", CUSTOMER_ATTRS), "products": ("product_ref", PRODUCT_ATTRS)}
+    customers, products = (attribute_conflicts(lines, *tables[t]).select(F.lit(t).alias("table_name"), "*") for t in tables)
+    return customers.unionByName(products)
+
+
+def _dimension_conflicts_sql() -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, {key} AS ref, '{a}' AS column_name, count(DISTINCT {a}) AS value_count "
+        f"FROM store_lines GROUP BY {key} HAVING count(DISTINCT {a}) > 1"
+        for table, key, attrs in (("customers", "customer_ref", CUSTOMER_ATTRS), ("products", "product_ref", PRODUCT_ATTRS))
+        for a in attrs)
+
+
+DIMENSION_CONFLICTS_SQL = _dimension_conflicts_sql()

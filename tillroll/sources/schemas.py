@@ -1,7 +1,7 @@
 """Declared schemas of the retail tables.
 
-Reading with a declared schema skips inference, fixes types (postal codes stay
-text, money stays decimal) and fails fast when a delivered file has drifted.
+Reading with a declared schema skips inference and fixes types (postal codes stay
+text, money stays decimal). A column that a delivered file lacks reads as NULL.
 """
 
 from __future__ import annotations
@@ -51,6 +51,18 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("batch_no", T.IntegerType()),
         T.StructField("received_at", T.TimestampNTZType()),
     ]),
+    "change_notes": T.StructType([
+        T.StructField("note_id", T.LongType()),
+        T.StructField("batch_no", T.IntegerType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("sent_at", T.TimestampNTZType()),
+    ]),
+    "sales_files": T.StructType([
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("delivered_at", T.TimestampNTZType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
     "purchases": T.StructType([
         T.StructField("transaction_id", T.LongType()),
         T.StructField("user_name", T.StringType()),
