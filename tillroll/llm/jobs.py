@@ -22,6 +22,7 @@ from tillroll.llm.main_text import extract_main_text
 from tillroll.llm.nearest import nearest_vectors
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.similar_sets import similar_groups
+from tillroll.llm.similar_vectors import duplicate_vectors
 from tillroll.llm.tokens import TokenizerFile
 from tillroll.workspace import new_work_dir
 
@@ -52,6 +53,11 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     return nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"))
 
 
+def duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vector's links to near-duplicate vectors and its group."""
+    return duplicate_vectors(read_table(spark, tables, "embeddings"))
+
+
 def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Writes all pages to web archives and lists the records as read back."""
     folder = new_work_dir(spark, "archives")
