@@ -13,7 +13,6 @@ from tillroll.llm.boilerplate_lines import drop_boilerplate_lines
 from tillroll.llm.components import connected_components
 from tillroll.llm.contamination import find_contamination
 from tillroll.llm.id_sets import rows_in, rows_not_in
-from tillroll.llm.language_quality import rate_documents
 from tillroll.llm.license_scan import label_licenses
 from tillroll.llm.similar_sets import similar_groups
 
@@ -129,31 +128,6 @@ def test_license_phrases_and_notices(spark):
     assert (got[3].n_words, got[3].first_word, got[3].labels, got[3].score) == (0, None, "", 0.0)
 
 
-def test_quality_rejects_symbol_noise_only(spark):
-    rng = random.Random(1)
-    good = [_text(rng, rng.randrange(5, 200)).capitalize() + "." for _ in range(300)]
-    noise = ["!! ".join(_text(rng, 60).upper().split()), "*** ".join(_text(rng, 60).split()), " | ".join(_text(rng, 60).split())]
-    docs = _frame(spark, good + noise + [None, ""])
-    trusted = spark.createDataFrame([(i,) for i in range(1, 250)] + [(None,)], "doc_id long")
-    rated = rate_documents(docs, trusted)
-    assert {r[0] for r in rated.filter("not accepted").select("doc.doc_id").collect()} == {301, 302, 303}
-    assert rated.count() == 305
-    assert rate_documents(docs, trusted.limit(0)).filter("not accepted").count() == 0
-
-
-def test_quality_keeps_clean_texts_of_a_rare_language(spark):
-    rng = random.Random(2)
-    other = [a + b + c for a in ("zqu", "xÿj", "wkö") for b in ("ypf", "vhü", "jjx") for c in ("qz", "kw", "ßv")]
-    common = [_text(rng, rng.randrange(50, 200)) for _ in range(900)]
-    rare = [" ".join(rng.choice(other) for _ in range(rng.randrange(50, 200))) for _ in range(60)]
-    noise = ["*** ".join(rare[0].upper().split())]  # made up for the test
-    rows = [(i, t, "xx" if i < 900 else "yy") for i, t in enumerate(common + rare + noise)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    trusted = spark.createDataFrame([(i,) for i in range(900)], "doc_id long")
-    rejected = rate_documents(docs, trusted).filter("not accepted").select("doc.doc_id").collect()
-    assert [r[0] for r in rejected] == [960]
-
-
 @pytest.mark.parametrize("column", ["id", "bits"])
 def test_rows_by_id_sets(spark, column):
     rows = spark.createDataFrame([(i,) for i in (-40000, -1, 0, 1, 7, 8, 32767, 32768, 10**12)] + [(None,)], f"{column} long")

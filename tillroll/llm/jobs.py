@@ -82,8 +82,7 @@ def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's perplexity, its language's usual range and the verdict."""
-    rated = rate_documents(read_table(spark, tables, "documents"), trusted_documents(spark, tables))
-    return rated.select("doc.doc_id", "doc.lang", "n_chars", "perplexity", "low", "high", "accepted")
+    return rate_documents(read_table(spark, tables, "documents"), trusted_documents(spark, tables))
 
 
 def trusted_documents(spark: SparkSession, tables: str) -> DataFrame:
