@@ -23,9 +23,10 @@ from tillroll.workspace import materialize
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the language model of trusted text rejects."""
+    """Drops documents that the language model of trusted text rejects. Rows that
+    share an id with a rejected one go with it; documents without an id stay."""
     rated = rate_documents(docs, jobs.trusted_documents(spark, sf_dir))
-    return rated.filter("accepted").select("doc.*")
+    return rows_not_in(docs, "doc_id", rated.filter("not accepted").select("doc_id"))
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
