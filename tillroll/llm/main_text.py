@@ -3,8 +3,8 @@
 Each paragraph earns points for its length and commas and passes them to the
 elements around it: all to its parent, half to the next one up, and less
 further up. An element's points are discounted by its share of link text. The
-best element is the article's container, and siblings that look like part of
-the article are kept with it. Elements that by their tag, role or class are no
+best element is the article's container, and what stands beside it and isn't mostly
+links is kept with it. Where the page marks the article itself, that is the container. Elements that by their tag, role or class are no
 part of an article (menus, adverts, forms, scripts, comments) are left out
 before anything is scored.
 """
@@ -27,13 +27,16 @@ ul""".split())
 NEVER_TEXT = frozenset("""aside button canvas datalist dialog embed footer form head iframe input menu nav noscript object
 script select style svg template textarea title video audio""".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-# Words in class or id that mark an element as no part of the article, anywhere or outside the article only.
-NOT_ARTICLE = frozenset("""ad ads adv advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment
-comments consent cookie cookies disqus menu modal nav navbar navigation newsletter notice overlay pager pagination popup
-promo promoted promotion related recommended share sharing sidebar signup social sponsor sponsored subscribe toolbar
-widget""".split())
-PAGE_FRAME = frozenset("bottom foot footer head header masthead top".split())
-ARTICLE = frozenset("article blog body content entry main page post story text".split())
+# Words in class or id that mark an element as no part of the article, whatever else they say.
+NOT_ARTICLE = frozenset("""ad ads adv advert adverts advertisement advertising adsense advertorial banner breadcrumb breadcrumbs
+comment comments commenting consent cookie cookies discussion disqus foot footer masthead menu modal nav navbar navigation
+newsletter notice overlay pager pagination popup promo promoted promotion recommended related replies reply respond share sharing
+sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# These mark the page's frame, unless they belong to the article (its headline, for instance).
+PAGE_FRAME = frozenset("bottom head header top".split())
+ARTICLE = frozenset("article blog content entry post story".split())
+# A class that begins so tells what stands beside an element or is missing.
+_BESIDE = re.compile(r"(?:has|no|with|without)[-_A-Z]")
 
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -83,10 +86,9 @@ class _Page(HTMLParser):
         if "hidden" in values or (values.get("aria-hidden") or "").lower() == "true" or \
                 (values.get("role") or "").lower() in ROLES or _HIDDEN.search(values.get("style") or ""):
             return True
-        words = {w.lower() for w in _WORD.findall(f"{values.get('class') or ''} {values.get('id') or ''}")}
-        if words & ARTICLE and not words & {"ad", "ads", "comment", "comments", "sidebar"}:
-            return False
-        return bool(words & NOT_ARTICLE) or (not parent.in_article and bool(words & PAGE_FRAME))
+        names = f"{values.get('class') or ''} {values.get('id') or ''}".split()
+        words = {w.lower() for name in names if not _BESIDE.match(name) for w in _WORD.findall(name)}
+        return bool(words & NOT_ARTICLE) or not parent.in_article and bool(words & PAGE_FRAME) and not words & ARTICLE
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "a":
@@ -139,14 +141,13 @@ def _best(blocks: list[tuple[_Element, str, int]]) -> _Element:
     for element, text, link_chars in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         # A paragraph hands its points on; text right inside a container is a paragraph of its own.
-        element = element.parent if element.tag not in ("div", "section", "article", "main", "body", "td", "") else element
-        share = 1.0
+        share = 1.0 if element.tag in ("div", "section", "article", "main", "body", "td", "") else 0.0
         while element is not None:
             seen[id(element)] = element
             element.points += points * share
             element.chars += len(text)
             element.link_chars += link_chars
-            share = share / 2 if share > 0.3 else share * 2 / 3
+            share = 1.0 if not share else share / 2 if share > 0.3 else share * 2 / 3
             element = element.parent
     return max(seen.values(), key=_Element.score)
 
@@ -164,28 +165,29 @@ def main_text(html: str | None) -> str:
     if not page.blocks:
         return ""
     best = _best(page.blocks)
-    above = best
-    while above is not None:  # the article element, if the container is part of one
-        if above.tag in ("article", "main"):
-            best = above
+    above: list[_Element] = []  # the elements around the container
+    element = best
+    while element is not None:
+        if element.tag in ("article", "main"):  # the article is marked as such
+            best, above = element, []
             break
-        above = above.parent
-    least = 0.2 * best.score()
+        element = element.parent
+        above.append(element)
 
-    def kept(element: _Element, text: str, link_chars: int) -> bool:
+    def kept(element: _Element) -> bool:
         while element is not None and element is not best:
-            if element.parent is best.parent and best.parent is not None:  # a sibling of the container
-                prose = element.tag in ("p", "h1", "h2", "h3") and link_chars < len(text) / 3
-                return prose or element.chars > 0 and element.score() >= least > 0
+            if element.parent is not None and element.parent in above:  # beside the container
+                return 2 * element.link_chars < element.chars
             element = element.parent
         return element is best
 
-    return "\n".join(text for element, text, link_chars in page.blocks if kept(element, text, link_chars))
+    return "\n".join(text for element, text, _ in page.blocks if kept(element))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:
     """``pages`` with ``html_col`` replaced by ``out_col``, the main text of the
-    whole page. Every row is kept; a null page has an empty text."""
+    whole page. Every row is kept; a null page has an empty text. A column that is
+    already named ``out_col`` is replaced."""
     others = [c for c in pages.columns if c not in (html_col, out_col)]
     columns = pages.select(*others, F.col(html_col).cast("string"))
 
