@@ -6,10 +6,10 @@ group is what can be reached over links. The join is exact, and it follows two
 relations between sets to skip work:
 
 * *Between a set and a list.* Sets are indexed by their rarest shingles only
-  (two sets as similar as asked must share one of those). Within the list of a
-  shingle, sets are put into blocks by group and size, and a block carries the
-  best overlap that its sets' positions still allow. Block pairs whose bound is
-  too low are skipped whole, and only what is left is opened into pairs.
+  (two sets as similar as asked must share one of those). The list of a shingle
+  is cut into blocks by size and by the shingle's position in the set, which
+  bounds how much two sets can still share. Pairs of blocks whose bound is too
+  low are skipped whole, and only what is left is opened into groups and pairs.
 * *Between similar sets.* The sets of each list are first compared with two of
   its members only. A set found similar to one takes over that member's group
   and with it the answers already known, so that only comparisons which could
@@ -190,22 +190,32 @@ def _probes(lists: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_pairs(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets from different groups that may still be linked."""
+    """Pairs of sets from different groups that may still be linked.
+
+    A list is cut into cells of sets with nearly the same size and position, so
+    two cells are skipped in one comparison however many sets they hold."""
     at = F.coalesce("component", "id").alias("grp")
-    step = F.floor(F.log(F.col("n")) / float(np.log(100 / percent))).alias("step")
+    size = F.floor(F.log("n") / float(np.log(1.02))).alias("size")
+    zone = F.floor(64 * F.col("reach") / F.col("n")).alias("zone")
     entries = materialize(lists.join(groups.withColumnRenamed("node", "id"), "id", "left")
-                          .select("shingle", at, step, "id", "n", "reach"), "similar-entries")
-
-    blocks = entries.groupBy("shingle", "grp", "step").agg(F.min("n").alias("n"), F.max("reach").alias("reach"))
-    open_blocks = blocks.alias("x").join(
-        blocks.alias("y"), F.expr("x.shingle = y.shingle and x.grp < y.grp and abs(x.step - y.step) <= 1 and "
-                                  + _enough("x.n", "x.reach", "y.n", "y.reach", percent))
-    ).selectExpr("x.shingle", "x.grp as grp", "x.step as step", "y.grp as other_grp", "y.step as other_step")
-    first = open_blocks.join(entries, ["shingle", "grp", "step"]).selectExpr(
-        "shingle", "other_grp as grp", "other_step as step", "id as a", "n as an", "reach as areach")
-    return first.join(entries, ["shingle", "grp", "step"]).filter(
-        F.expr(_enough("an", "areach", "n", "reach", percent) + f" and 100 * least(an, n) >= {percent} * greatest(an, n)")
-    ).selectExpr("least(a, id) as a", "greatest(a, id) as b").distinct()
+                          .select("shingle", size, zone, at, "id", "n", "reach"), "similar-entries")
+
+    cell = ["shingle", "size", "zone"]
+    blocks = materialize(entries.groupBy(*cell, "grp").agg(F.min("n").alias("n"), F.max("reach").alias("reach")), "similar-blocks")
+    cells = blocks.groupBy(*cell).agg(F.min("n").alias("n"), F.max("reach").alias("reach"), F.min("grp").alias("low"),
+                                      F.max("grp").alias("high"))
+    open_cells = cells.alias("x").join(cells.alias("y"), F.expr(
+        "x.shingle = y.shingle and x.low < y.high and " + _enough("x.n", "x.reach", "y.n", "y.reach", percent))
+    ).selectExpr("x.shingle", "x.size", "x.zone", "y.size as other_size", "y.zone as other_zone")
+    first = open_cells.join(blocks, cell).selectExpr(
+        "shingle", "size as other_size", "zone as other_zone", "other_size as size", "other_zone as zone", "grp as other_grp",
+        "n as m", "reach as left")
+    open_blocks = first.join(blocks, cell).filter(F.expr("other_grp < grp and " + _enough("n", "reach", "m", "left", percent)))
+    # Each block is opened in turn: first one side's sets, then the other's.
+    one = open_blocks.select(*cell, "grp", "other_size", "other_zone", "other_grp").join(entries, [*cell, "grp"]).selectExpr(
+        "shingle", "other_size as size", "other_zone as zone", "other_grp as grp", "id as a", "n as an", "reach as areach")
+    return one.join(entries, [*cell, "grp"]).filter(F.expr(_enough("an", "areach", "n", "reach", percent))).selectExpr(
+        "least(a, id) as a", "greatest(a, id) as b").distinct()
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
