@@ -16,9 +16,7 @@ def _rank_brute(values):
     return [1 + sum(1 for w in present if w > v) if v is not None else len(present) + 1 for v in values]
 
 
-@pytest.mark.parametrize("per_bucket", [200_000, 3])
-def test_rank_desc_matches_brute_force(spark, monkeypatch, per_bucket):
-    monkeypatch.setattr(ranking, "VALUES_PER_BUCKET", per_bucket)
+def test_rank_desc_matches_brute_force(spark):
     values = [5.0, 3.0, 5.0, None, 1.0, 7.5, 3.0, None, 0.0, -2.0, 7.5, 7.5, 4.0, 9.0, 1.0] + [3.0] * 30
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k long, v double")
     got = {r.k: r.rank for r in ranking.rank_desc(df, "v").collect()}
@@ -33,10 +31,7 @@ def test_dense_top_n_keeps_ties(spark):
     assert got == [("a", 1), ("b", 1), ("c", 2), ("d", 3)]
 
 
-@pytest.mark.parametrize("limit", [2_000_000, 5])
-def test_sequence_within_matches_row_number(spark, monkeypatch, limit):
-    monkeypatch.setattr(ranking, "SLICE_LIMIT", limit)
-    monkeypatch.setattr(ranking, "ROWS_PER_PIECE", 4)
+def test_sequence_within_matches_row_number(spark):
     import datetime as dt
     rows = [("hot", i, dt.date(2024, 1, 1 + i % 5) if i % 7 else None) for i in range(60)]
     rows += [("hot", 1000 + i % 9, dt.date(2024, 3, 1)) for i in range(40)]   # one busy day, repeated ties

@@ -25,6 +25,7 @@ CASES = [
     (s.head_rows, s.HEAD_ROWS_SQL),
     (s.check_primary_key, s.CHECK_PRIMARY_KEY_SQL),
     (s.average_customer_spend, s.AVERAGE_CUSTOMER_SPEND_SQL),
+    (s.score_customers, s.SCORE_CUSTOMERS_SQL),
 ]
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.hashing import content_hash
+
 
 def nan_to_null(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Turn NaN into NULL in floating columns, so both count as missing."""
@@ -42,9 +44,17 @@ def drop_null_or_blank(df: DataFrame, null_col: str, blank_col: str) -> DataFram
                      & (F.col(blank_col) != F.lit("")))
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """Remove whole-row copies; NULLs equal NULLs and NaN equals NaN."""
-    return df.dropDuplicates()
+def dedup_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Remove whole-row copies; NULLs equal NULLs and NaN equals NaN.
+
+    With ``cols``, only these columns of the remaining rows are returned. Copies
+    are then told by a 128-bit hash of the whole row, so that a wide row isn't
+    shuffled for the few columns that are needed.
+    """
+    if cols is None:
+        return df.dropDuplicates()
+    row = [content_hash(df.columns, seed).alias(f"_row{seed}") for seed in (0, 1)]
+    return df.select(*row, *cols).dropDuplicates().select(*cols)
 
 
 def first_by(df: DataFrame, keys: list[str], order_by: list[str],

@@ -1,32 +1,60 @@
-"""Rankings that stay distributed.
+"""Rankings and running totals that stay distributed.
 
 A window with no ``partitionBy`` sends every row through one task, and a
 window partitioned by customer sends a very large customer through one task.
-The operators here split the work so that no task holds more than a slice of
-the data, even when one key or one value holds a large share of all rows:
-
-* :func:`rank_desc` ranks the *distinct* values (one row per value, however
-  many rows share it), cut into quantile buckets, and joins the ranks back.
-* :func:`dense_top_n` keeps the ``n`` largest distinct values, a bounded set.
-* :func:`sequence_within` numbers a key's rows date by date and adds the
-  count of the key's earlier dates.
+Here Spark sorts the rows over many tasks, each adds up its own stretch, and one
+total per key and task tells what comes before it. So no task holds more than
+its stretch, even when one key or one value holds a large share of all rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.workspace import materialize
 
-# Distinct values per bucket aimed at when cutting values into buckets.
-VALUES_PER_BUCKET = 200_000
-# Upper bound on the number of buckets (cut points travel in the plan).
-MAX_BUCKETS = 4096
 
+def running_totals(df: DataFrame, keys: list[str], order: list[Column], totals: dict[str, Column]) -> DataFrame:
+    """``df`` with, for each name in ``totals``, the sum of that value over the
+    rows that come earlier among those with the same ``keys`` (0 for the first).
 
-def _bucket_count(n_values: int) -> int:
-    return max(1, min(MAX_BUCKETS, -(-n_values // VALUES_PER_BUCKET)))
+    Rows equal in ``order`` follow each other in open order. NULL keys are a key
+    of their own, and no keys at all means one order over all rows. The sorted rows are
+    written to the shared folder, which fixes each row's place.
+    """
+    by_key = [F.col(k).asc() for k in keys]
+    placed = df.orderBy(*by_key, *order).withColumn("_row", F.monotonically_increasing_id())
+    placed = materialize(placed.withColumns({"_task": F.spark_partition_id(), **{f"_add_{c}": v for c, v in totals.items()}}),
+                         "running-totals")
+    names = [f"_key{i}" for i in range(len(keys))]
+    sums = placed.groupBy("_task", *[F.col(k).alias(n) for k, n in zip(keys, names, strict=True)]).agg(
+        *[F.sum(f"_add_{c}").alias(f"_sum_{c}") for c in totals])
+
+    def earlier(value: str, window) -> Column:
+        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    tasks = Window.partitionBy(*names).orderBy("_task")  # one row for each task that holds the key
+    starts = sums.select(*names, F.col("_task").alias("_in"), *[earlier(f"_sum_{c}", tasks).alias(f"_start_{c}") for c in totals])
+    stretch = Window.partitionBy("_task", *keys).orderBy("_row")
+    within = placed.withColumns({f"_within_{c}": earlier(f"_add_{c}", stretch) for c in totals})
+    same = [F.col("_task") == F.col("_in"), *[F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names, strict=True)]]
+    return within.join(starts, same).select(
+        *df.columns, *[(F.col(f"_start_{c}") + F.col(f"_within_{c}")).alias(c) for c in totals])
+
+
+def totals_below(df: DataFrame, value: str, totals: dict[str, Column], descending: bool = False) -> DataFrame:
+    """``df`` with, for each name in ``totals``, that aggregate over all rows with a
+    strictly smaller ``value`` (larger with ``descending``; 0 if there are none).
+
+    NULL is below every value. Only distinct values are put in order, however many
+    rows share one. ``df`` is read twice, so it is written to the shared folder first.
+    """
+    df = materialize(df, "ranked-rows")
+    each = df.groupBy(F.col(value).alias("_value")).agg(*[total.alias(f"_of_{c}") for c, total in totals.items()])
+    order = F.col("_value").desc_nulls_last() if descending else F.col("_value").asc_nulls_first()
+    below = running_totals(each, [], [order], {c: F.col(f"_of_{c}") for c in totals})
+    return df.join(below, F.col(value).eqNullSafe(F.col("_value"))).select(*df.columns, *totals)
 
 
 def rank_desc(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
@@ -34,48 +62,9 @@ def rank_desc(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
 
     Equal values share a rank and the next rank skips (SQL ``RANK`` over a
     descending order). Rows with a NULL value rank last, sharing one rank.
-    ``df`` is read twice (for the value counts and for the final join), so
-    it is written once to the shared work folder first.
     """
-    df = materialize(df, "rank_input")
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
-    present = counts.filter(F.col(value).isNotNull())
-    sizes = present.agg(F.count(F.lit(1)).alias("values"),
-                        F.coalesce(F.sum("_cnt"), F.lit(0)).alias("rows")).first()
-    buckets = _bucket_count(int(sizes["values"]))
-    larger = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    if buckets == 1:
-        # At most VALUES_PER_BUCKET distinct values: one small window.
-        ranked = present.select(value, (F.coalesce(F.sum("_cnt").over(larger), F.lit(0)) + 1)
-                                .cast("long").alias(out))
-    else:
-        valued = _quantile_buckets(present, value, buckets)
-        per_bucket = valued.groupBy("_b").agg(F.sum("_cnt").alias("_bcnt"))
-        # Rows in buckets of larger values: a running sum over at most MAX_BUCKETS rows.
-        above = per_bucket.withColumn(
-            "_above", F.coalesce(F.sum("_bcnt").over(Window.orderBy(F.col("_b").desc())
-                                                      .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        w = Window.partitionBy("_b").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = (valued.withColumn("_within", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-                  .join(F.broadcast(above.select("_b", "_above")), "_b")
-                  .select(value, (F.col("_above") + F.col("_within") + 1).cast("long").alias(out)))
-    last = F.lit(int(sizes["rows"]) + 1).cast("long")
-    return (df.join(ranked, value, "left")
-            .withColumn(out, F.when(F.col(value).isNull(), last).otherwise(F.col(out))))
-
-
-def _quantile_buckets(values: DataFrame, value: str, buckets: int) -> DataFrame:
-    """Add ``_b``, a bucket number that grows with ``value``, cutting the
-    (distinct) values at approximate quantiles so buckets are of similar size."""
-    if buckets <= 1:
-        return values.withColumn("_b", F.lit(0.0))
-    from pyspark.ml.feature import Bucketizer
-
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = values.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10_000).alias("c")).first()["c"]
-    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
-    keyed = values.withColumn("_v", F.col(value).cast("double"))
-    return Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(keyed).drop("_v")
+    ranked = totals_below(df, value, {"_larger": F.count(F.lit(1))}, descending=True)
+    return ranked.select(*df.columns, (F.col("_larger") + 1).alias(out))
 
 
 def dense_top_n(df: DataFrame, value: str, n: int, out: str = "dense_rank") -> DataFrame:
@@ -91,58 +80,9 @@ def dense_top_n(df: DataFrame, value: str, n: int, out: str = "dense_rank") -> D
     return df.join(F.broadcast(ranked), value, "inner")
 
 
-# A (key, date) slice larger than this is split further by ranges of the
-# tie column before numbering.
-SLICE_LIMIT = 2_000_000
-# Rows aimed at per piece when a large slice is split.
-ROWS_PER_PIECE = 500_000
-
-
-def sequence_within(df: DataFrame, key: str, date_col: str, tie_col: str,
-                    out: str = "seq") -> DataFrame:
+def sequence_within(df: DataFrame, key: str, date_col: str, tie_col: str, out: str = "seq") -> DataFrame:
     """Number each key's rows 1, 2, ... by ``date_col`` (NULL first) then
-    ``tie_col``; rows equal in both get consecutive numbers.
-
-    Rows are numbered within (key, date) slices, which a shuffle spreads
-    over many tasks, and each slice is offset by the number of the key's
-    rows in earlier slices (a small per-key running sum). A slice larger
-    than ``SLICE_LIMIT`` rows (one key holding a great many rows on one
-    day) is first cut into pieces at approximate quantiles of ``tie_col``;
-    equal tie values stay in one piece, so the order is kept.
-    """
-    d_null = F.when(F.col(date_col).isNull(), 0).otherwise(1)
-    keyed = df.withColumns({"_dn": d_null, "_dv": F.coalesce(F.col(date_col), F.lit("1970-01-01").cast("date"))})
-    slice_cols = [key, "_dn", "_dv"]
-    slices = keyed.groupBy(*slice_cols).agg(F.count(F.lit(1)).alias("_n"))
-    biggest = slices.agg(F.max("_n").alias("m")).first()["m"] or 0
-    if biggest > SLICE_LIMIT:
-        keyed = _split_large_slices(keyed, slices, slice_cols, tie_col, int(biggest))
-        slice_cols = slice_cols + ["_piece"]
-        slices = keyed.groupBy(*slice_cols).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(key).orderBy(*slice_cols[1:]).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    # Matched null-safely: rows without a key are numbered together.
-    offsets = offsets.withColumnsRenamed({c: f"_o{i}" for i, c in enumerate(slice_cols)})
-    same = [keyed[c].eqNullSafe(offsets[f"_o{i}"]) for i, c in enumerate(slice_cols)]
-    joined = keyed.join(offsets, same, "inner").drop(*[f"_o{i}" for i in range(len(slice_cols))])
-    wn = Window.partitionBy(*slice_cols).orderBy(tie_col)
-    return (joined.withColumn(out, (F.col("_off") + F.row_number().over(wn)).cast("int"))
-            .drop("_dn", "_dv", "_off", "_piece"))
-
-
-def _split_large_slices(keyed: DataFrame, slices: DataFrame, slice_cols: list[str], tie_col: str,
-                        biggest: int) -> DataFrame:
-    """Add ``_piece``: 0 for rows of ordinary slices; for rows of a slice over
-    ``SLICE_LIMIT``, how many of that slice's tie-column cut points lie below
-    the row's tie value. Large slices are few (at most rows / SLICE_LIMIT),
-    so their cut points are a small broadcast."""
-    pieces = max(2, min(MAX_BUCKETS, -(-biggest // ROWS_PER_PIECE)))
-    probs = [i / pieces for i in range(1, pieces)]
-    large = slices.filter(F.col("_n") > SLICE_LIMIT).select(*slice_cols)
-    rows = keyed.join(F.broadcast(large), slice_cols, "left_semi")
-    cuts = rows.groupBy(*slice_cols).agg(
-        F.percentile_approx(F.col(tie_col).cast("double"), probs, 10_000).alias("_cuts"))
-    tie = F.col(tie_col).cast("double")
-    piece = F.size(F.filter(F.col("_cuts"), lambda c: c < tie))
-    return (keyed.join(F.broadcast(cuts), slice_cols, "left")
-            .withColumn("_piece", F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(piece)).drop("_cuts"))
+    ``tie_col``; rows equal in both get consecutive numbers."""
+    order = [F.col(date_col).asc_nulls_first(), F.col(tie_col).asc_nulls_first()]
+    return running_totals(df, [key], order, {"_earlier": F.lit(1)}).select(
+        *df.columns, (F.col("_earlier") + 1).cast("int").alias(out))

@@ -8,7 +8,6 @@ each one breaks, to a quarantine table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,11 @@ from tillroll.functions.dates import PURCHASE_DATE_FORMATS, parse_date, parse_da
 from tillroll.functions.money import exact_sum, round_half_away
 from tillroll.operators import changes, cleaning
 from tillroll.sources.schemas import STORE_LINE_COLUMNS, read_table
-from tillroll.workspace import new_work_dir
+from tillroll.workspace import materialize, new_work_dir
+
+
+# What the rules for store lines read.
+RULE_COLUMNS = ["row_id", "order_date", "ship_date", "quantity", "sales", "discount"]
 
 
 def store_line_rules(order_date: Column, ship_date: Column) -> list[tuple[str, Column]]:
@@ -37,13 +40,15 @@ def store_line_rules(order_date: Column, ship_date: Column) -> list[tuple[str, C
     ]
 
 
-def judge_store_lines(lines: DataFrame) -> DataFrame:
+def judge_store_lines(lines: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Distinct store lines, typed, with ``reason`` NULL for a valid line.
 
     Whole-row copies collapse first; a row id that still has several
-    version is rejected with all of them.
+    versions is rejected with all of them. ``cols`` may name the columns to
+    return besides those that the rules read.
     """
-    distinct = lines.select(*STORE_LINE_COLUMNS).dropDuplicates()
+    needed = cols and [c for c in STORE_LINE_COLUMNS if c in {*RULE_COLUMNS, *cols}]
+    distinct = cleaning.dedup_rows(lines.select(*STORE_LINE_COLUMNS), needed)
     typed = cleaning.with_key_count(distinct, ["row_id"]).withColumns({
         "_order_date": parse_date("order_date"),
         "_ship_date": parse_date("ship_date"),
@@ -57,7 +62,7 @@ def typed_store_lines(judged: DataFrame) -> DataFrame:
     """The accepted lines in typed form: dates as dates, customer names with
     outer spaces trimmed and inner runs of spaces made single."""
     cols = []
-    for c in STORE_LINE_COLUMNS:
+    for c in [c for c in STORE_LINE_COLUMNS if c in judged.columns]:
         if c == "order_date":
             cols.append(F.col("_order_date").alias(c))
         elif c == "ship_date":
@@ -73,16 +78,11 @@ def ingest_store_lines(spark: SparkSession, root: str, work: str | None = None)
     """Load the sales extract as a typed line table keyed by row id; write the
     rejected lines with their reason to ``quarantine``."""
     work = work or new_work_dir(spark, "ingest_store_lines")
-    # Both outputs come from the judged lines; keep them (memory, then local
-    # disk) for the two writes instead of judging twice or writing a copy.
-    # A lost executor's share is recomputed from lineage.
-    judged = judge_store_lines(read_table(spark, root, "store_lines")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        judged.filter(F.col("reason").isNotNull()).select(*STORE_LINE_COLUMNS, "reason") \
-            .write.mode("overwrite").parquet(f"{work}/quarantine")
-        typed_store_lines(judged).write.mode("overwrite").parquet(f"{work}/store_lines_typed")
-    finally:
-        judged.unpersist()
+    # Both outputs come from the judged lines, so these are written once.
+    judged = materialize(judge_store_lines(read_table(spark, root, "store_lines")), "judged-lines")
+    judged.filter(F.col("reason").isNotNull()).select(*STORE_LINE_COLUMNS, "reason") \
+        .write.mode("overwrite").parquet(f"{work}/quarantine")
+    typed_store_lines(judged).write.mode("overwrite").parquet(f"{work}/store_lines_typed")
     return spark.read.parquet(f"{work}/store_lines_typed")
 
 
@@ -107,7 +107,8 @@ FROM {_STORE_ACCEPTED}
 def monthly_sales_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sales, profit (exact sums, rounded to cents) and distinct
     orders per region, over the lines that pass ingest validation."""
-    accepted = typed_store_lines(judge_store_lines(read_table(spark, root, "store_lines")))
+    judged = judge_store_lines(read_table(spark, root, "store_lines"), ["region", "order_ref", "profit"])
+    accepted = typed_store_lines(judged)
     monthly = (accepted.groupBy("region", F.trunc("order_date", "month").alias("month"))
                .agg(exact_sum("sales").alias("_s"), exact_sum("profit").alias("_p"),
                     F.count_distinct("order_ref").alias("orders")))

@@ -9,8 +9,6 @@ at locations under the job's folder, replaced on each run.
 
 from __future__ import annotations
 
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +18,7 @@ from tillroll.operators import cleaning, filters, profiling
 from tillroll.plans.store import CUSTOMER_ATTRS, PRODUCT_ATTRS
 from tillroll.sources import catalog
 from tillroll.sources.schemas import read_table
-from tillroll.workspace import new_work_dir
+from tillroll.workspace import materialize, new_work_dir
 
 CUSTOMER_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ["customer_ref"] + CUSTOMER_ATTRS])
 PRODUCT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ["product_ref"] + PRODUCT_ATTRS])
@@ -52,7 +50,7 @@ def split_star(raw: DataFrame, versions: DataFrame | None = None
     Headers are normalised first (trimmed, lower case, spaces and hyphens
     to underscores), so a raw extract with headers like ``Row ID`` works.
     ``versions`` may pass in :func:`line_versions` of the normalised lines
-    when the caller keeps it cached.
+    when the caller has them written.
     """
     lines = filters.normalize_columns(raw, lower=True)
     customers = cleaning.extract_dimension(lines, "customer_ref", CUSTOMER_ATTRS, "row_id")
@@ -72,21 +70,18 @@ def build_star_schema(spark: SparkSession, root: str, work: str | None = None) -
     work = work or new_work_dir(spark, "star_schema")
     raw = read_table(spark, root, "store_lines")
     # Facts and rejected lines both come from the distinct lines and their
-    # version counts; keep those cached for the two writes.
-    versions = line_versions(filters.normalize_columns(raw, lower=True)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        customers, products, facts, rejected = split_star(raw, versions)
-        names = {}
-        for label, df, schema in (("customers", customers, CUSTOMER_SCHEMA), ("products", products, PRODUCT_SCHEMA),
-                                  ("facts", facts, FACT_SCHEMA)):
-            name = f"star_{label}"
-            spark.sql(f"DROP TABLE IF EXISTS {name}")  # external: its files stay
-            catalog.table_create(spark, name, schema, f"{work}/{label}")
-            catalog.insert_select(df, name)
-            names[label] = name
-        rejected.write.mode("overwrite").parquet(f"{work}/rejected_lines")
-    finally:
-        versions.unpersist()
+    # version counts, so these are written once.
+    versions = materialize(line_versions(filters.normalize_columns(raw, lower=True)), "line-versions")
+    customers, products, facts, rejected = split_star(raw, versions)
+    names = {}
+    for label, df, schema in (("customers", customers, CUSTOMER_SCHEMA), ("products", products, PRODUCT_SCHEMA),
+                              ("facts", facts, FACT_SCHEMA)):
+        name = f"star_{label}"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")  # external: its files stay
+        catalog.table_create(spark, name, schema, f"{work}/{label}")
+        catalog.insert_select(df, name)
+        names[label] = name
+    rejected.write.mode("overwrite").parquet(f"{work}/rejected_lines")
     counts = profiling.table_row_counts({label: spark.table(name) for label, name in names.items()})
     return counts.select(F.explode(F.array(*[
         F.struct(F.lit(label).alias("table_name"), F.col(label).cast("long").alias("row_count"))

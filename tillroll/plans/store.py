@@ -7,7 +7,7 @@ exact decimal sums, so ties and ranks do not depend on how rows were added.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_date
@@ -15,6 +15,7 @@ from tillroll.functions.derive import apply_discount_correction
 from tillroll.functions.money import exact_sum, mean_half_away, round_half_away
 from tillroll.operators import cleaning, constraints, profiling, ranking, relational, sampling
 from tillroll.sources.schemas import STORE_LINE_COLUMNS, read_table
+from tillroll.workspace import materialize
 
 CUSTOMER_ATTRS = ["customer_name", "segment", "country", "city", "state", "postal_code", "region"]
 PRODUCT_ATTRS = ["category", "sub_category", "product_name"]
@@ -30,7 +31,7 @@ def _customer_total(lines: DataFrame, measure: str, rounded: bool) -> DataFrame:
     Sales are summed exactly as decimals (then rounded to cents if asked),
     quantities as integers. NULL when a customer has no value.
     """
-    distinct = lines.select(*STORE_LINE_COLUMNS).dropDuplicates()
+    distinct = cleaning.dedup_rows(lines.select(*STORE_LINE_COLUMNS), ["customer_ref", measure])
     if measure == "quantity":
         return distinct.groupBy("customer_ref").agg(F.sum("quantity").cast("double").alias("total"))
     summed = distinct.groupBy("customer_ref").agg(exact_sum(measure).alias("_t"))
@@ -49,7 +50,7 @@ FROM {_DISTINCT_LINES} GROUP BY customer_ref
 def customer_totals(spark: SparkSession, root: str) -> DataFrame:
     """Total sales per customer (copies collapsed, rounded to cents) with the
     name from the customer's line with the smallest row id."""
-    distinct = _lines(spark, root).dropDuplicates()
+    distinct = cleaning.dedup_rows(_lines(spark, root), ["customer_ref", "row_id", "customer_name", "sales"])
     first_line = F.min(F.struct("row_id", "customer_name")).alias("_first")
     totals = distinct.groupBy("customer_ref").agg(exact_sum("sales").alias("_t"), first_line)
     return totals.select("customer_ref", F.col("_first.customer_name").alias("customer_name"),
@@ -125,7 +126,8 @@ def customers_above_average(spark: SparkSession, root: str) -> DataFrame:
     The mean is a scalar subquery over the per-customer totals, compared as
     ``total * n > sum`` on exact decimals.
     """
-    totals = _lines(spark, root).dropDuplicates().groupBy("customer_ref").agg(exact_sum("sales").alias("t"))
+    lines = cleaning.dedup_rows(_lines(spark, root), ["customer_ref", "sales"])
+    totals = lines.groupBy("customer_ref").agg(exact_sum("sales").alias("t"))
     stats = totals.agg(F.struct(F.sum("t").alias("s"), F.count("t").alias("n")).alias("st")).scalar()
     above = totals.filter(F.col("t") * stats.getField("n") > stats.getField("s"))
     return above.select("customer_ref", round_half_away(F.col("t")).alias("total_sales"))
@@ -333,7 +335,8 @@ def average_customer_spend(spark: SparkSession, root: str) -> DataFrame:
     """One row: the mean customer total (copies collapsed, rounded to cents),
     the number of customers with a total, and how many are strictly above
     the mean."""
-    totals = _lines(spark, root).dropDuplicates().groupBy("customer_ref").agg(exact_sum("sales").alias("t"))
+    lines = cleaning.dedup_rows(_lines(spark, root), ["customer_ref", "sales"])
+    totals = lines.groupBy("customer_ref").agg(exact_sum("sales").alias("t"))
     stats = totals.agg(F.sum("t").alias("s"), F.count("t").alias("n"))
     st = stats.select(F.struct("s", "n")).scalar()
     above = totals.filter(F.col("t") * st.getField("n") > st.getField("s")).agg(F.count(F.lit(1)))
@@ -351,3 +354,48 @@ SELECT (sign(sum(s)) * ((2 * abs(CAST(sum(s) * 1000000 AS HUGEINT)) + count(s) *
          AS customers_above
 FROM t
 """
+
+
+def score_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers scored from 1 to 5 by their latest order, number of orders and
+    sales, with the share of all sales that they and larger customers make up.
+
+    A score tells in which fifth of all customers one stands; equal values get
+    equal scores, and a missing value is below every other.
+    """
+    lines = cleaning.dedup_rows(_lines(spark, root), ["customer_ref", "order_ref", "order_date", "sales"])
+    # Orders first, so that a very large customer is added up in many tasks.
+    orders = lines.groupBy("customer_ref", "order_ref").agg(F.max(parse_date("order_date")).alias("last_order"),
+                                                            exact_sum("sales").alias("t"))
+    customers = orders.groupBy("customer_ref").agg(F.max("last_order").alias("last_order"), F.count("order_ref").alias("orders"),
+                                                   F.round(F.sum("t"), 2).alias("t"))
+    scored = ranking.totals_below(customers, "last_order", {"_earlier": F.count(F.lit(1))})
+    scored = ranking.totals_below(scored, "orders", {"_fewer": F.count(F.lit(1))})
+    scored = ranking.totals_below(scored, "t", {"_smaller": F.count(F.lit(1)), "_below": F.coalesce(F.sum("t"), F.lit(0))})
+    scored = materialize(scored, "customer-scores")
+    all_of = scored.agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum("t").alias("sales")).alias("s")).scalar()
+
+    def score(lower: str) -> Column:
+        return (F.lit(1) + F.floor(F.lit(5) * F.col(lower) / all_of.getField("n"))).cast("int")
+
+    total = all_of.getField("sales").cast("double")
+    share = F.when(F.col("t").isNotNull() & (total != 0), (all_of.getField("sales") - F.col("_below")).cast("double") / total)
+    return scored.select(
+        "customer_ref", "last_order", "orders", F.col("t").cast("double").alias("total_sales"), score("_earlier").alias("recency_score"),
+        score("_fewer").alias("frequency_score"), score("_smaller").alias("value_score"), share.alias("sales_share"))
+
+
+SCORE_CUSTOMERS_SQL = f"""
+WITH c AS (
+  SELECT customer_ref, max(try_strptime(order_date, '%m/%d/%Y'))::DATE AS last_order, count(DISTINCT order_ref) AS orders,
+         round(sum(CAST(sales AS DECIMAL(18,6))), 2)::DOUBLE AS total_sales
+  FROM {_DISTINCT_LINES} GROUP BY customer_ref),
+n AS (SELECT count(*) AS n, sum(total_sales) AS sales FROM c)
+SELECT customer_ref, last_order, orders, total_sales,
+       (1 + 5 * (rank() OVER (ORDER BY last_order NULLS FIRST) - 1) // n)::INT AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // n)::INT AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY total_sales NULLS FIRST) - 1) // n)::INT AS value_score,
+       CASE WHEN total_sales IS NOT NULL THEN sum(total_sales) OVER (ORDER BY total_sales DESC NULLS LAST) / nullif(sales, 0) END
+         AS sales_share
+FROM c, n
+"""
