@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import Observation
 
 from tests.oracle import compare, duck
 from tillroll.plans import purchases as p
@@ -74,7 +73,6 @@ def test_country_averages_and_event_times(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMAS["purchases"]).write.parquet(str(tmp_path / "purchases.parquet"))
     averages = p.category_average_in_country(spark, str(tmp_path)).collect()
     assert [tuple(r) for r in averages] == [(None, 2.0), ("Toys", 1.01), ("Books", None)]
-    failures = Observation()
-    times = p.parse_event_time(spark, str(tmp_path), failures)
+    times = p.parse_event_time(spark, str(tmp_path), f"{tmp_path}/timed")
     assert {r.transaction_id: r.event_time for r in times.collect() if r.event_time} == {1: dt.datetime(2024, 2, 29)}
-    assert failures.get["failures"] == 4 and dict(times.dtypes)["event_time"] == "timestamp_ntz"
+    assert spark.read.parquet(f"{tmp_path}/timed/report").first().failures == 4 and dict(times.dtypes)["event_time"] == "timestamp_ntz"

@@ -1,9 +1,11 @@
+import datetime as dt
+
 import pytest
 
 from tests.oracle import compare
 from tillroll.plans import shop, shop_checks, shop_orders
 from tillroll.sources import versions
-from tillroll.sources.schemas import read_table
+from tillroll.sources.schemas import SCHEMAS, read_table
 
 CASES = [
     (shop.delivered_revenue, shop.DELIVERED_REVENUE_SQL),
@@ -46,6 +48,7 @@ CHANGE_CASES = [
     (shop_orders.insert_validated, shop_orders.INSERT_VALIDATED_SQL),
     (shop_orders.stamp_new_orders, shop_orders.STAMP_NEW_ORDERS_SQL),
     (shop_orders.place_order_requests, shop_orders.PLACE_ORDER_REQUESTS_SQL),
+    (shop_orders.allocate_stock, shop_orders.ALLOCATE_STOCK_SQL),
 ]
 
 
@@ -93,3 +96,33 @@ def test_orders_are_added_once(spark, sf001, tmp_path, monkeypatch, job):
     if job is shop_orders.place_order_requests:
         first, second = (spark.read.parquet(f"{out}/web_products/run={run}") for run in (0, 1))
         assert first.exceptAll(second).count() == 0
+
+
+def _small_shop(spark, root, requests, products):
+    """Order requests (request, order, items) for one customer, and a catalog of (product, stock)."""
+    when = dt.datetime(2025, 1, 6)
+    rows = {
+        "web_customers": [(1, "A", "B", "a@b", "C", "S", None, True)], "web_orders": [], "web_order_items": [],
+        "web_products": [(p, "x", "c", "b", None, stock) for p, stock in products],
+        "order_requests": [(r, o, 1, when, "Pending", None, [(i, p, q, None, 0) for i, (p, q) in enumerate(items)])
+                           for r, o, items in requests]}
+    for name, table in rows.items():
+        spark.createDataFrame(table, SCHEMAS[name]).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+
+def test_later_runs_see_new_products_and_deliveries(spark, tmp_path):
+    root, out = str(tmp_path), f"{tmp_path}/out"
+    _small_shop(spark, root, [(1, 1, [(201, 3)]), (2, 2, [(202, 1)])], [(201, 10)])
+    first = shop_orders.place_order_requests(spark, root, out)
+    assert {r.request_id: r.reason for r in first.collect()} == {1: None, 2: "unknown_product"}
+    _small_shop(spark, root, [(3, 3, [(201, 1), (202, 2)])], [(201, 30), (202, 5)])
+    assert shop_orders.place_order_requests(spark, root, out).first().accepted
+    stock = spark.read.parquet(f"{out}/web_products/run=1").select("product_id", "stock_qty").collect()
+    assert sorted(map(tuple, stock)) == [(201, 26), (202, 3)]
+
+
+def test_stock_goes_to_the_first_comers(spark, tmp_path):
+    _small_shop(spark, str(tmp_path), [(2, 2, [(201, 4), (202, 1)]), (1, 1, [(201, 2), (201, 3)]), (3, 3, [(201, 1), (203, 2)])],
+                [(201, 7), (202, -4), (203, 2)])
+    got = shop_orders.allocate_stock(spark, str(tmp_path)).select("request_id", "item_no", "allocated", "missing").collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2, 0), (1, 2, 3, 0), (2, 1, 2, 2), (2, 2, 0, 1), (3, 1, 0, 1), (3, 2, 2, 0)]

@@ -14,6 +14,7 @@ from tillroll.functions.derive import apply_tax as _apply_tax
 from tillroll.functions.money import round_half_away
 from tillroll.operators import cleaning, filters, profiling, relational
 from tillroll.sources.schemas import SCHEMAS, read_table
+from tillroll.workspace import new_work_dir
 
 PURCHASE_COLUMNS = [f.name for f in SCHEMAS["purchases"].fields]
 
@@ -284,17 +285,19 @@ def category_average_in_country(spark: SparkSession, root: str, country: str = "
     return averages.select("product_category", F.col("avg_amount").cast("double")).orderBy(F.desc("avg_amount"))
 
 
-def parse_event_time(spark: SparkSession, root: str, failures: Observation | None = None) -> DataFrame:
+def parse_event_time(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Transactions with ``event_time``, midnight of the day, in place of the
     text date. Only real dates written yyyy-MM-dd count; other text gives NULL.
 
-    The number of texts that failed is counted while the rows are read, without
-    a pass of its own: it is the metric ``failures`` of the given observation,
-    or of one named ``parse_event_time`` that query listeners receive.
+    The rows are written to ``<work>/purchases``. How many texts failed is counted
+    on the way and written to ``<work>/report`` (``failures``).
     """
+    work, failures = work or new_work_dir(spark, "parse_event_time"), Observation()
     df = _purchases(spark, root)
     day = F.when(F.col("transaction_date").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                  F.col("transaction_date").try_cast("date"))
     parsed = df.withColumn("event_time", day.cast("timestamp_ntz"))
     failed = F.count_if(parse_failed("transaction_date", F.col("event_time"))).alias("failures")
-    return parsed.observe(failures or Observation("parse_event_time"), failed).drop("transaction_date")
+    parsed.observe(failures, failed).drop("transaction_date").write.mode("overwrite").parquet(f"{work}/purchases")
+    spark.createDataFrame([(failures.get.get("failures", 0),)], "failures long").write.mode("overwrite").parquet(f"{work}/report")
+    return spark.read.parquet(f"{work}/purchases")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.derive import stamp_date
-from tillroll.operators import changes
+from tillroll.operators import changes, ranking
 from tillroll.sources import versions
 from tillroll.sources.schemas import SCHEMAS, read_table
 from tillroll.workspace import new_work_dir
@@ -188,14 +188,16 @@ def place_order_requests(spark: SparkSession, root: str, out_dir: str | None = N
     with their reasons, under ``<out_dir>/rejected_requests``. The run counts
     once its verdicts are recorded, which comes last; a run stopped before that
     is done over by the next one. Orders placed by earlier runs exist for later
-    ones, and stock goes on from the last finished run.
+    ones, and their items are taken off the stock that the shop's table states now.
     """
     target = out_dir or new_work_dir(spark, "place_orders")
     run = _finished_runs(spark, target)
     requests = read_table(spark, root, "order_requests")
     orders = with_appended(read_table(spark, root, "web_orders"), target, "web_orders")
-    products = (spark.read.parquet(f"{target}/web_products/run={run - 1}") if run
-                else read_table(spark, root, "web_products"))
+    products = read_table(spark, root, "web_products")
+    if run:
+        sold = spark.read.parquet(f"{target}/web_order_items").filter(F.col("run") < run)
+        products = changes.update_by_delta(products, sold, "product_id", "stock_qty", "quantity", out_type="int")
     customers = read_table(spark, root, "web_customers")
     verdicts = judge_order_requests(requests, orders, products, customers).select(
         "request_id", "order_id", "accepted", "reason")
@@ -255,6 +257,45 @@ SELECT request_id, order_id, reason IS NULL AS accepted, reason FROM v
 """
 
 
+def allocate_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Hands out each product's stock to the items of acceptable order requests,
+    first come first served, and shows what is missing.
+
+    Items are supplied singly, the last one served perhaps in part. The units asked
+    for before an item are a running total, so a product that everyone orders
+    is spread over many tasks.
+    """
+    requests, products = read_table(spark, root, "order_requests"), read_table(spark, root, "web_products")
+    judged = judge_order_requests(requests, read_table(spark, root, "web_orders"), products,
+                                  read_table(spark, root, "web_customers"))
+    accepted = requests.join(judged.filter("accepted").select("request_id"), "request_id", "left_semi")
+    items = accepted.select("request_id", "requested_at", F.posexplode("items").alias("at", "it")).select(
+        "request_id", "requested_at", (F.col("at") + 1).alias("item_no"), "it.product_id", "it.quantity")
+    asked = ranking.running_totals(items, ["product_id"], [F.col("requested_at"), F.col("request_id"), F.col("item_no")],
+                                   {"asked_before": F.col("quantity").cast("long")})
+    stock = products.select("product_id", F.greatest(F.col("stock_qty"), F.lit(0)).alias("stock"))
+    allocated = F.greatest(F.lit(0), F.least("quantity", F.coalesce("stock", F.lit(0)) - F.col("asked_before"))).cast("int")
+    return asked.join(stock, "product_id").select(
+        "request_id", "item_no", "product_id", "quantity", allocated.alias("allocated"),
+        (F.col("quantity") - allocated).alias("missing"))
+
+
+ALLOCATE_STOCK_SQL = f"""
+WITH i AS (
+  SELECT request_id, requested_at, unnest(items) AS it, generate_subscripts(items, 1)::INT AS item_no FROM order_requests
+  WHERE request_id IN (SELECT request_id FROM ({PLACE_ORDER_REQUESTS_SQL}) WHERE accepted)),
+a AS (
+  SELECT request_id, item_no, it.product_id AS product_id, it.quantity AS quantity,
+         coalesce(sum(it.quantity) OVER (PARTITION BY it.product_id ORDER BY requested_at, request_id, item_no
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM i),
+g AS (
+  SELECT a.*, greatest(0, least(quantity, greatest(stock_qty, 0) - before))::INT AS allocated
+  FROM a JOIN web_products USING (product_id))
+SELECT request_id, item_no, product_id, quantity, allocated, quantity - allocated AS missing FROM g
+"""
+
+
 def stamp_new_orders(spark: SparkSession, root: str, load_date: dt.date | None = dt.date(2025, 1, 31)) -> DataFrame:
     """Waiting order requests as new order rows, all dated with the day of the
     load. Pass None to take the current date, which Spark fixes once a query."""
