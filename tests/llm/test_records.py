@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm import token_counts, web_archive
 from tillroll.llm.main_text import extract_main_text, main_text
-from tillroll.llm.nearest import nearest_vectors
+from tillroll.llm.nearest import fit_forest, nearest_vectors, share_needed
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.tokens import TokenizerFile
 from tillroll.workspace import new_work_dir
@@ -98,7 +98,7 @@ def test_nearest_vectors_recall_and_ties(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(9001, None), (9002, [0.0] * 24), (9003, [float("nan")] * 24),
                                                          (9004, [None] * 24), (9005, [1.0]), (None, x[0].tolist())]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    got = nearest_vectors(vectors, vectors.filter("vec_id % 50 = 0"), k=10, least=100).collect()
+    got = nearest_vectors(vectors, vectors.filter("vec_id % 50 = 0"), k=10).collect()
     hits = 0
     for q in range(0, 3000, 50):
         own = sorted((r for r in got if r.query_id == q), key=lambda r: r.rank)
@@ -110,3 +110,23 @@ def test_nearest_vectors_recall_and_ties(spark):
         assert np.allclose([r.score for r in own], [x[r.vec_id] @ x[q] for r in own])
     assert hits >= 0.9 * 600
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 50] == list(range(100, 110))
+
+
+def test_clustered_vectors_need_a_small_search():
+    rng = np.random.default_rng(4)
+    loose = rng.standard_normal((5000, 32))
+    tight = np.repeat(rng.standard_normal((100, 32)), 50, axis=0) + 0.1 * rng.standard_normal((5000, 32))
+    shares = []
+    for x in (tight, loose):
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        shares.append(share_needed(fit_forest(x, 1.0, 8), x, 20, 0.95))
+    assert shares[0] <= 0.2 < shares[1]
+
+
+def test_token_counts_of_odd_texts(spark, tokenizer):
+    rows = [(i, "s", None if i % 2 else "en", t) for i, t in enumerate([*TEXTS, "long words " * 100_000])] + [(None, None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string").selectExpr("*", "1 as tokens", "2 as sign")
+    plain = Tokenizer.from_str(tokenizer.content)
+    got = {r.doc_id: (r.source, r.lang, r.tokens) for r in token_counts.count_tokens(docs, tokenizer).collect()}
+    assert got == {i: (s, lang, len(plain.encode(t or "", add_special_tokens=False).ids)) for i, s, lang, t in rows}
+    assert token_counts.count_tokens(docs.limit(0), tokenizer).count() == 0

@@ -95,6 +95,25 @@ def fit_forest(sample: np.ndarray, longest: float, trees: int, seed: int = 7) ->
     return forest
 
 
+def share_needed(forest: Forest, sample: np.ndarray, k: int, recall: float, queries: int = 200) -> float:
+    """The smallest share of the vectors that a search must cover to find
+    ``recall`` of the true neighbours, measured within the sample."""
+    held = np.array([np.bincount(leaf, minlength=LEAVES) for leaf in forest.leaves(sample).T]) / len(sample)
+    leaves, asked = forest.leaves(sample).astype(np.int64), np.arange(min(queries, len(sample)))
+    scores = sample[asked] @ sample.T
+    scores[asked, asked] = -np.inf
+    k = min(k, len(sample) - 1)
+    best = np.argpartition(-scores, k - 1, axis=1)[:, :k] if k else np.zeros((len(asked), 0), dtype=np.int64)
+    for share in (0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9):
+        found = 0
+        for query, own in zip(sample[asked], best, strict=True):
+            reached = forest.search(query, held, share)
+            found += reached[np.arange(len(held)), leaves[own]].any(axis=1).sum()
+        if best.size and found >= recall * best.size:
+            return share
+    return 1.0
+
+
 def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
     """Each query's ``k`` best among the rows that share a leaf it reached."""
     rows = rows.sort_values("vec_id", kind="stable")
@@ -116,17 +135,17 @@ def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> Iterator[pd.Data
         yield pd.DataFrame({"query_id": query_id, "vec_id": ids[at[best]], "score": scores[best]})
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 8, share: float = 0.7,
-                    least: int = 2_000, sample: int = 20_000) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 8,
+                    recall: float = 0.95, sample: int = 20_000) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each of
     ``queries`` (both with vec_id and embedding), without the query's own id.
 
     Returns ``query_id``, ``rank`` (from 1, ties by vec_id), ``vec_id`` and
     ``score``, the exact inner product in double precision. The trees are fitted
-    on at most ``sample`` rows; all rows are indexed. Each search covers about
-    ``share`` of the vectors and at least ``least`` of them: on vectors without
-    any structure, 70 percent find 95 percent of the true neighbours, and
-    clustered vectors need far less. Vectors that are null, zero or of another
+    on at most ``sample`` rows; all rows are indexed. How much of them each search
+    covers is measured on the sample, so that ``recall`` of the true neighbours are
+    found: vectors without any structure need most of the table, clustered ones a
+    small part. Vectors that are null, zero or of another
     length than most, or that hold null or non-finite components, take no part,
     nor do rows without an id. Each distinct row counts once.
     """
@@ -145,7 +164,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, trees:
     rows = rows.filter(F.size("vector") == sizes["size"])
     longest = rows.select(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v)))).first()[0]
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toPandas()
-    forest = spark.sparkContext.broadcast(fit_forest(np.stack(chosen["vector"]), longest, trees))
+    chosen = np.stack(chosen["vector"])
+    forest = spark.sparkContext.broadcast(fit_forest(chosen, longest, trees))
+    share = share_needed(forest.value, chosen, k, recall)
 
     @F.pandas_udf("array<short>")
     def leaves(x: pd.Series) -> pd.Series:
@@ -157,7 +178,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, trees:
     held = np.zeros((trees, LEAVES))
     for tree, leaf, n in placed.select(F.posexplode("leaves").alias("tree", "leaf")).groupBy("tree", "leaf").count().collect():
         held[tree, leaf] = n / total  # one row for each leaf of the forest
-    share = max(share, min(1.0, least / total))
 
     @F.pandas_udf("binary")
     def reached(x: pd.Series) -> pd.Series:

@@ -2,8 +2,8 @@
 
 The store is a folder of batches. A batch holds signed rows: plus one for a
 document's new count and minus one for the count that it replaces or deletes.
-Totals are the sums over all batches, so a new batch costs only its own
-documents and never a recount of the corpus.
+Totals are the sums over all batches, so a new batch groups only the rows of its own
+documents and never recounts the corpus.
 
 A batch counts only once its row in ``commits`` is written, which is the last
 step, and only one commit of each batch id counts. A batch that broke off, was
@@ -86,8 +86,9 @@ def commit_batch(spark: SparkSession, store: str, batch_id: str, counts: DataFra
     ).select("doc_id", "c.source", "c.lang", "tokenizer", "c.tokens")
     ledger = new.union(counts.filter("doc_id is null")).withColumn("sign", F.lit(1))
     if done:
-        current = _read(spark, store, done, "ledger", LEDGER).filter("doc_id is not null").groupBy(
-            "doc_id", *KEYS, "tokens").agg(F.sum("sign").alias("held")).filter("held > 0").drop("held")
+        named = new.select("doc_id") if deleted is None else new.select("doc_id").union(deleted.select("doc_id"))
+        own = _read(spark, store, done, "ledger", LEDGER).join(named.distinct(), "doc_id", "left_semi")
+        current = own.groupBy("doc_id", *KEYS, "tokens").agg(F.sum("sign").alias("held")).filter("held > 0").drop("held")
         replaced = current.join(new.select("doc_id", "tokenizer"), ["doc_id", "tokenizer"], "left_semi")
         if deleted is not None:
             gone = deleted.select(F.col("doc_id").cast("long"))

@@ -41,6 +41,8 @@ _PAGE = re.compile(rb"<urn:page:(-?\d+)>")
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
+    """The folder as Arrow opens it, which knows S3 by one name only."""
+    folder = re.sub("^s3[an]://", "s3://", folder)
     return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
 
 
