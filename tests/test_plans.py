@@ -78,7 +78,7 @@ def test_year_filter_skips_row_groups(spark, tmp_path):
     (store.extract_customer_dimension, "partial_min("),
     (store.customer_totals, "partial_sum("),
     (store.single_order_customers, "partial_min("),
-    (store.order_sequence, "partial_count("),
+    (store.order_sequence, "partial_sum("),
 ])
 def test_per_key_work_is_combined_before_the_shuffle(spark, sf0001, job, partial):
     """A key holding a large share of rows is combined on each task before
