@@ -32,10 +32,23 @@ def _discounts(counts):
     return [0, *(min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.05), i - 0.05) for i in (1, 2, 3))]
 
 
-def _plain(trusted, texts):
-    """Mean surprise of each text by a Kneser-Ney model without pairs seen once."""
-    pairs = Counter((a, b) for t in trusted for a, b in zip(["(start)", *_said(t)], _said(t), strict=False))
-    known = {w for t in trusted for w in t.lower().split()}
+def _plain(trusted, texts, frequent=None):
+    """Mean surprise of each text by a Kneser-Ney model without pairs seen once.
+    Words beyond the ``frequent`` first share a place in pairs."""
+    words = Counter(w for t in trusted for w in t.lower().split())
+    known = {w for w, _ in words.most_common(frequent)}
+    others = {w: n for w, n in words.items() if w not in known}
+    other_off = _discounts(others.values())
+    unseen = sum(other_off[min(n, 3)] for n in others.values()) / sum(others.values()) / (len(others) + 1) if others else 1
+
+    def symbols(text):
+        return [w if w in known or w == "(again)" else "(other)" for w in _said(text)]
+
+    def among_others(word):
+        n = others.get(word, 0)
+        return (n - other_off[min(n, 3)]) / max(1, sum(others.values())) + unseen
+
+    pairs = Counter((a, b) for t in trusted for a, b in zip(["(start)", *symbols(t)], symbols(t), strict=False))
     after = Counter(b for _, b in pairs)
     off, single_off = _discounts(pairs.values()), _discounts(after.values())
     total = sum(after.values())
@@ -54,14 +67,16 @@ def _plain(trusted, texts):
 
     means = []
     for text in texts:
-        said = [w if w in known or w == "(again)" else "(other)" for w in _said(text)]
-        means.append(sum(-math.log(p(a, b)) for a, b in zip(["(start)", *said], said, strict=False)) / max(1, len(said)))
+        said = symbols(text)
+        surprises = sum(-math.log(p(a, b)) for a, b in zip(["(start)", *said], said, strict=False))
+        surprises -= sum(math.log(among_others(w)) for w, symbol in zip(_said(text), said, strict=True) if symbol == "(other)")
+        means.append(surprises / max(1, len(said)))
     return means
 
 
-@pytest.mark.parametrize("frequent", [4, 1024])
-def test_against_a_plain_model(spark, monkeypatch, frequent):
-    monkeypatch.setattr("tillroll.llm.language_quality.FREQUENT", frequent)  # few pairs known to all tasks, or all
+@pytest.mark.parametrize("known", [4, 1024])
+def test_against_a_plain_model(spark, monkeypatch, known):
+    monkeypatch.setattr("tillroll.llm.language_quality.KNOWN_PAIRS", known)  # few pairs known to all tasks, or all
     rng = random.Random(4)
     trusted = [_text(rng, 40) for _ in range(60)] + ["so so so lo lo"]
     texts = trusted[:5] + [_text(rng, 300), "unseen words kana lona", "Kana kana kana", "kana " * 700 + "love", ""]
@@ -70,6 +85,16 @@ def test_against_a_plain_model(spark, monkeypatch, frequent):
     assert [got[i] for i in range(len(texts))] == pytest.approx(_plain(trusted, texts), abs=1e-5)
 
 
+def test_less_frequent_words_keep_their_own_counts(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.language_quality.FREQUENT_WORDS", 3)
+    trusted = ["kana love midi"] * 9 + ["kana rupo love", "rupo midi tegu"] * 3 + ["kana sona love sodi", "tegu", "rupo kana"]
+    texts = ["kana rupo love", "kana sona love", "kana unseen love", "rupo rupo tegu sodi", "midi", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").selectExpr("*", "'xx' as lang")
+    got = {r.id: r for r in surprise(docs, spark.createDataFrame([(t,) for t in trusted], "text string")).collect()}
+    assert [got[i].mean for i in range(len(texts))] == pytest.approx(_plain(trusted, texts, 3), abs=1e-5)
+    assert got[0].mean < got[1].mean < got[2].mean and got[0].singly < got[1].singly < got[2].singly
+
+
 def test_rejects_noise_and_repeated_words(spark):
     rng = random.Random(1)
     good = [_text(rng, rng.randrange(5, 400)).capitalize() + "." for _ in range(300)] + [_text(rng, 60_000)]
