@@ -3,7 +3,8 @@ top-n, filters and column pruning at the scan, no line-level window in one task.
 
 import pytest
 
-from tillroll.plans import catalog, purchases, shop, shop_checks, store
+from tillroll.plans import catalog, purchases, shop, shop_checks, star_schema, store
+from tillroll.sources.schemas import SCHEMAS, STORE_LINE_COLUMNS
 
 LAZY_JOBS = [
     shop.delivered_revenue, shop.category_average_price, shop.status_count_revenue, shop.order_line_details,
@@ -53,8 +54,6 @@ def test_year_filter_skips_row_groups(spark, tmp_path):
     import datetime as dt
     import os
 
-    from tillroll.sources.schemas import SCHEMAS
-
     start = dt.date(2021, 1, 1)
     rows = [(i, "F", "L", None, "C", "S", start + dt.timedelta(days=i // 40), None) for i in range(60_000)]
     root = str(tmp_path)
@@ -84,3 +83,14 @@ def test_per_key_work_is_combined_before_the_shuffle(spark, sf0001, job, partial
     """A key holding a large share of rows is combined on each task before
     the shuffle (partial aggregation), not sent whole to one task."""
     assert partial in _plan(job(spark, sf0001))
+
+
+def test_lines_stay_where_they_are_unless_their_row_id_repeats(spark):
+    line = dict.fromkeys(STORE_LINE_COLUMNS) | {"order_date": "1/2/2021", "sales": 1.0}
+    rows = [line | {"row_id": i} for i in [*range(50), 3, 3, 4, None, None]] + [line | {"row_id": i, "sales": 2.0} for i in (4, 5)]
+    lines = spark.createDataFrame([tuple(r[c] for c in STORE_LINE_COLUMNS) for r in rows], SCHEMAS["store_lines"])
+    _, _, facts, rejected = star_schema.split_star(lines)
+    assert "hashpartitioning" not in _plan(facts)
+    found = [r.row_id for r in facts.collect()]
+    assert sorted(found, key=str) == sorted([None, *(i for i in range(50) if i not in (4, 5))], key=str)
+    assert sorted((r.row_id, r.sales) for r in rejected.collect()) == [(4, 1.0), (4, 1.0), (4, 2.0), (5, 1.0), (5, 2.0)]

@@ -48,8 +48,7 @@ def judge_store_lines(lines: DataFrame, cols: list[str] | None = None) -> DataFr
     return besides those that the rules read.
     """
     needed = cols and [c for c in STORE_LINE_COLUMNS if c in {*RULE_COLUMNS, *cols}]
-    distinct = cleaning.dedup_rows(lines.select(*STORE_LINE_COLUMNS), needed)
-    typed = cleaning.with_key_count(distinct, ["row_id"]).withColumns({
+    typed = cleaning.distinct_versions(lines.select(*STORE_LINE_COLUMNS), "row_id", needed).withColumns({
         "_order_date": parse_date("order_date"),
         "_ship_date": parse_date("ship_date"),
     })

@@ -18,7 +18,7 @@ from tillroll.operators import cleaning, filters, profiling
 from tillroll.plans.store import CUSTOMER_ATTRS, PRODUCT_ATTRS
 from tillroll.sources import catalog
 from tillroll.sources.schemas import read_table
-from tillroll.workspace import materialize, new_work_dir
+from tillroll.workspace import new_work_dir
 
 CUSTOMER_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ["customer_ref"] + CUSTOMER_ATTRS])
 PRODUCT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ["product_ref"] + PRODUCT_ATTRS])
@@ -37,25 +37,16 @@ FACT_SCHEMA = T.StructType([
 ])
 
 
-def line_versions(lines: DataFrame) -> DataFrame:
-    """Distinct lines with ``_versions``, the number of distinct lines
-    sharing each row id."""
-    return cleaning.with_key_count(lines.dropDuplicates(), ["row_id"])
-
-
-def split_star(raw: DataFrame, versions: DataFrame | None = None
-               ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def split_star(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(customers, products, facts, rejected lines) from flat sales lines.
 
     Headers are normalised first (trimmed, lower case, spaces and hyphens
     to underscores), so a raw extract with headers like ``Row ID`` works.
-    ``versions`` may pass in :func:`line_versions` of the normalised lines
-    when the caller has them written.
     """
     lines = filters.normalize_columns(raw, lower=True)
     customers = cleaning.extract_dimension(lines, "customer_ref", CUSTOMER_ATTRS, "row_id")
     products = cleaning.extract_dimension(lines, "product_ref", PRODUCT_ATTRS, "row_id")
-    versions = versions if versions is not None else line_versions(lines)
+    versions = cleaning.distinct_versions(lines, "row_id")
     facts = (versions.filter(F.col("_versions") == 1)
              .withColumns({"order_date": parse_date("order_date"), "ship_date": parse_date("ship_date")})
              .select(*[f.name for f in FACT_SCHEMA.fields]))
@@ -69,10 +60,7 @@ def build_star_schema(spark: SparkSession, root: str, work: str | None = None) -
     and return the row count of each written table."""
     work = work or new_work_dir(spark, "star_schema")
     raw = read_table(spark, root, "store_lines")
-    # Facts and rejected lines both come from the distinct lines and their
-    # version counts, so these are written once.
-    versions = materialize(line_versions(filters.normalize_columns(raw, lower=True)), "line-versions")
-    customers, products, facts, rejected = split_star(raw, versions)
+    customers, products, facts, rejected = split_star(raw)
     names = {}
     for label, df, schema in (("customers", customers, CUSTOMER_SCHEMA), ("products", products, PRODUCT_SCHEMA),
                               ("facts", facts, FACT_SCHEMA)):
