@@ -7,7 +7,7 @@ import pytest
 from tests.oracle import compare
 from tillroll.plans import store_changes
 from tillroll.sources import versions
-from tillroll.sources.schemas import read_table
+from tillroll.sources.schemas import SCHEMAS, read_table
 from tillroll.streaming import purchases as sp
 from tillroll.streaming import store_changes as ss
 
@@ -40,6 +40,18 @@ def test_stream_store_changes_survives_restart(spark, sf001, tmp_path):
     assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
 
 
+def test_small_change_files_land_together(spark, tmp_path):
+    tables, work = str(tmp_path / "tables"), str(tmp_path / "work")
+    row = dict.fromkeys(SCHEMAS["store_changes"].names)
+    changes = [tuple((row | {"row_id": i, "sales": 1.0, "batch_no": 1}).values()) for i in range(5)]
+    sent = spark.createDataFrame(changes, SCHEMAS["store_changes"])
+    sent.repartition(5, "row_id").write.option("maxRecordsPerFile", 1).parquet(f"{tables}/store_changes.parquet")
+    for name in ("store_lines", "change_notes"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tables}/{name}.parquet")
+    assert ss.stream_store_changes(spark, tables, work).count() == 5
+    assert len([f for f in os.listdir(f"{work}/landed") if f.startswith("epoch=")]) == 1
+
+
 @pytest.mark.parametrize("writes_before_stop", [0, 1])
 def test_stream_store_changes_stopped_between_writes(spark, sf001, tmp_path, monkeypatch, writes_before_stop):
     """A stop before the table's write, or before its record in the history,

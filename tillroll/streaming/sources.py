@@ -10,13 +10,15 @@ from tillroll.sources.schemas import SCHEMAS, table_path
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, source_dir: str | None = None,
-                      files_per_trigger: int | None = None) -> DataFrame:
+                      files_per_trigger: int | None = None, bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream table ``name`` stored at ``<root>/<name>.parquet`` (one file or
     a folder of files), or every Parquet file that lands in ``source_dir``. Files are picked up in
-    arrival order; ``files_per_trigger`` bounds each micro-batch."""
+    arrival order; ``files_per_trigger`` or else ``bytes_per_trigger`` bounds each micro-batch."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    elif bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     if source_dir is not None:
         return reader.parquet(source_dir)
     table = table_path(root, name)

@@ -28,19 +28,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators import changes
+from tillroll.operators import changes, cleaning
 from tillroll.plans.change_feed import compare_deliveries
 from tillroll.plans.store_changes import BATCH, KEY, judge_store_changes
 from tillroll.sources import versions
 from tillroll.sources.schemas import SCHEMAS, STORE_LINE_COLUMNS, read_table
 from tillroll.streaming.sources import read_table_stream
-from tillroll.workspace import new_work_dir
+from tillroll.workspace import materialize, new_work_dir
 
 
-# Landed rows and the base table are stored in this many row-id buckets, so a
-# merge reads only the buckets of the keys it touches (dynamic
-# partition pruning on the bucket column).
+# Landed rows are stored in this many row-id buckets, so a merge reads only the
+# buckets of the keys it touches (dynamic partition pruning on the bucket column).
 KEY_BUCKETS = 64
+# Bytes of files that land together, so that many small ones don't make as many micro-batches.
+LANDED_AT_ONCE = 1 << 30
 
 
 def _bucket() -> Column:
@@ -118,7 +119,7 @@ def merge_landed_changes(spark: SparkSession, work: str, notes: DataFrame, ended
     new = _landed_in(landed, changed, "epoch <= _until and (_from is null or epoch > _from)")
     keys = new.filter(F.col(KEY).isNotNull()).select(KEY, "_bucket").distinct()
     touched = _landed_in(landed.join(keys, ["_bucket", KEY], "left_semi"), deliveries, "epoch <= _until")
-    judged = judge_store_changes(touched.select(*change_cols))
+    judged = materialize(judge_store_changes(touched.select(*change_cols)), "judged-changes")
     keyless = judge_store_changes(new.filter(F.col(KEY).isNull()).select(*change_cols))
     rejected = judged.filter(F.col("reason").isNotNull()).unionByName(keyless)
     earlier = rejected_changes(spark, work)
@@ -126,21 +127,21 @@ def merge_landed_changes(spark: SparkSession, work: str, notes: DataFrame, ended
         rejected = earlier.join(keys, KEY, "left_anti").unionByName(rejected).distinct()
     rejected.write.mode("overwrite").parquet(versions.version_path(f"{work}/quarantine", version))
 
-    base = spark.read.schema(_with_bucket(SCHEMAS["store_lines"])).parquet(f"{work}/base")
+    base = versions.read_version(spark, table_root, 0).select(*STORE_LINE_COLUMNS)
     latest = changes.latest_changes(judged.filter(F.col("reason").isNull()), KEY, BATCH, STORE_LINE_COLUMNS)
-    kept_base = base.join(keys, ["_bucket", KEY], "left_semi").select(*STORE_LINE_COLUMNS).join(
-        latest.select(KEY), KEY, "left_anti")
+    kept_base = base.join(keys, KEY, "left_semi").join(latest.select(KEY), KEY, "left_anti")
     table = (versions.read_version(spark, table_root).join(keys, KEY, "left_anti")
              .unionByName(kept_base).unionByName(latest).select(*STORE_LINE_COLUMNS))
     versions.snapshot_load(table, table_root, "STREAM MERGE", {"batches": batches})
 
 
 def stream_store_changes(spark: SparkSession, root: str, work: str | None = None,
-                         source_dir: str | None = None, files_per_trigger: int | None = 1,
+                         source_dir: str | None = None, files_per_trigger: int | None = None,
                          ended: bool = True) -> DataFrame:
     """Run the change stream until the available files are consumed and
     return the current table. Call again with the same ``work`` folder to
-    resume after a stop: consumed files are not read again.
+    resume after a stop: consumed files are not read again. Files land by the
+    gigabyte, or ``files_per_trigger`` at a time.
 
     With ``ended`` false more files are to come, and batches whose delivery notes
     announce further rows wait for them. Otherwise everything that has landed is
@@ -149,18 +150,14 @@ def stream_store_changes(spark: SparkSession, root: str, work: str | None = None
     work = work or new_work_dir(spark, "stream_store_changes")
     table_root = f"{work}/store_lines"
     if versions.latest_version(spark, table_root) is None:
-        base = read_table(spark, root, "store_lines").dropDuplicates()
-        base.withColumn("_bucket", _bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(f"{work}/base")
-        base_schema = _with_bucket(SCHEMAS["store_lines"])
-        versions.snapshot_load(spark.read.schema(base_schema).parquet(f"{work}/base").select(*STORE_LINE_COLUMNS),
-                               table_root,
-                               "WRITE", {"source": "store_lines"})
+        base = cleaning.drop_copies(read_table(spark, root, "store_lines"), KEY)
+        versions.snapshot_load(base, table_root, "WRITE", {"source": "store_lines"})
 
     def land(batch: DataFrame, epoch: int) -> None:
         batch.withColumn("_bucket", _bucket()).hint("rebalance", "_bucket").write.mode("overwrite") \
             .partitionBy("_bucket").parquet(f"{work}/landed/epoch={epoch:09d}")
 
-    stream = read_table_stream(spark, root, "store_changes", source_dir, files_per_trigger)
+    stream = read_table_stream(spark, root, "store_changes", source_dir, files_per_trigger, LANDED_AT_ONCE)
     query = (stream.writeStream.foreachBatch(land)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
