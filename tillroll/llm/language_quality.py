@@ -128,7 +128,7 @@ def _other_words(words: DataFrame, frequent: np.ndarray) -> tuple[float, DataFra
     """How surprising a word that trusted text lacks is among the less frequent
     ones, how much less each of these is (``key``, ``gain``), and their number."""
     listed = words.sparkSession.createDataFrame(pa.table({"value": frequent.view(np.int64)}))
-    others = words.join(listed, "value", "left_anti")
+    others = words.join(F.broadcast(listed), "value", "left_anti")
     n, rows = _counts_of(others)
     if not len(n):
         return 0.0, others.select(F.col("value").alias("key"), F.lit(0.0).alias("gain")), 0
@@ -176,7 +176,8 @@ def train(texts: DataFrame) -> tuple[WordModel, DataFrame, int]:
     size = FIRST_WORD + len(frequent)
     single = (single - off) / total + (off.sum() / total if off.any() else 1.0) / size
     singles = spark.createDataFrame(pa.table({"word": np.arange(size), "single": single[:size]}))
-    gains = counts.filter("n > 1").join(spark.createDataFrame(contexts), "context").join(singles, "word").select(
+    gains = counts.filter("n > 1").join(F.broadcast(spark.createDataFrame(contexts)), "context").join(
+        F.broadcast(singles), "word").select(
         "key", "n", F.log1p(F.col("held") / F.col("total") / (F.col("rest") * F.col("single"))).alias("gain"))
 
     # Pairs as frequent as this are known to every task.
