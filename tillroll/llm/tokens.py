@@ -26,10 +26,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillroll.llm.words import BETWEEN_SPACES, WordReader
 
 # Pieces whose ids a task remembers; older ones are forgotten and looked up anew.
-REMEMBERED = 600_000
-
-# Larger slices than usual: fewer look-ups for the same pieces.
-SLICE_BYTES = 1 << 21
+REMEMBERED = 250_000
 
 _PLAIN = np.zeros(256, dtype=bool)
 _PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
@@ -88,7 +85,7 @@ class PieceTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(file.content)
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.reader = WordReader(BETWEEN_SPACES, _letter_meets_mark, SLICE_BYTES)
+        self.reader = WordReader(BETWEEN_SPACES, _letter_meets_mark)
         self.model = self.tokenizer.model
         self.letters = _ByteLetters()
         self.new: dict[int, bytes] = {}
